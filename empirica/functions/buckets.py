@@ -2,8 +2,12 @@
 
 A sort computes quantile edges per period (an array, ascending), then places
 each value by counting the interior edges it has passed.  Counting edges
-keeps the assignment a pure column expression, so it runs inside whole-stage
-code generation after a broadcast join of the per-period edges.
+keeps the assignment a pure column expression, so it runs right after a
+broadcast join of the per-period edges with no further shuffle.
+
+The expressions are written as SQL text over column names: one parsed
+expression per call keeps plan construction cheap even for sweeps that
+build dozens of assignments.
 """
 
 from __future__ import annotations
@@ -12,36 +16,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def interior_edges_sql(edges: str, drop_repeats: bool = True) -> str:
+    e = f"array_distinct({_q(edges)})" if drop_repeats else _q(edges)
+    return f"filter({e}, (x, i) -> i > 0 AND i < size({e}) - 1)"
 
 
-def interior_edges(edges, drop_repeats: bool = True) -> Column:
+def interior_edges(edges: str, drop_repeats: bool = True) -> Column:
     """Edges without the two outer ones (which act as minus and plus infinity).
 
     With ``drop_repeats`` repeated edges are removed first, as when tied
     breakpoints collapse two portfolios into one.
     """
-    e = _col(edges)
-    if drop_repeats:
-        e = F.array_distinct(e)
-    return F.filter(e, lambda x, i: (i > 0) & (i < F.size(e) - 1))
+    return F.expr(interior_edges_sql(edges, drop_repeats))
 
 
-def bucket(value, edges, closed: str = "left") -> Column:
+def bucket(value: str, edges: str, closed: str = "left") -> Column:
     """1 + number of edges passed; null for a null value or missing edges.
 
     ``closed='left'``: a value equal to an edge goes up (edge <= value).
     ``closed='right'``: a value equal to an edge stays down (edge < value).
     """
-    v, e = _col(value), _col(edges)
-    if closed == "left":
-        passed = F.filter(e, lambda x: x <= v)
-    elif closed == "right":
-        passed = F.filter(e, lambda x: x < v)
-    else:
+    op = {"left": "<=", "right": "<"}.get(closed)
+    if op is None:
         raise ValueError("closed must be 'left' or 'right'")
-    return F.when(v.isNotNull() & e.isNotNull(), (F.size(passed) + 1).cast("int"))
+    v, e = _q(value), _q(edges)
+    return F.expr(f"CASE WHEN {v} IS NOT NULL AND {e} IS NOT NULL "
+                  f"THEN CAST(size(filter({e}, x -> x {op} {v})) + 1 AS INT) END")
+
+
+def pick_edges(edges: str, positions: list[int]) -> Column:
+    """The elements of an edge array at 0-based ``positions``."""
+    idx = ", ".join(str(i + 1) for i in positions)
+    return F.expr(f"transform(array({idx}), i -> element_at({_q(edges)}, i))")
 
 
 def probabilities(n: int) -> list[float]:

@@ -34,11 +34,12 @@ def assign_buckets(df: DataFrame, edges: DataFrame, by: list[str], col: str,
     Rows of periods without edges get no bucket and are dropped.
     """
     e = F.col(edges_col)
-    interior = interior_edges(e, drop_repeats) if outer_infinite else (
-        F.array_distinct(e) if drop_repeats else e)
     joined = df.join(F.broadcast(edges.where(e.isNotNull())), by)
-    return joined.withColumn(out, bucket(col, interior, closed)).drop(edges_col)
-
+    if outer_infinite:
+        joined = joined.withColumn(edges_col, interior_edges(edges_col, drop_repeats))
+    elif drop_repeats:
+        joined = joined.withColumn(edges_col, F.array_distinct(edges_col))
+    return joined.withColumn(out, bucket(col, edges_col, closed)).drop(edges_col)
 
 def portfolio_returns(df: DataFrame, by: list[str], ret: str = "ret_excess",
                       weight: str = "mktcap_lag") -> DataFrame:
