@@ -31,10 +31,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and stored tables.
+    """The shared folder for checkpoints and stored tables.
 
-    Read from ``spark.checkpoint.dir`` (the cluster setting) or from the
-    context's checkpoint directory; a job never invents a local folder.
+    Read from ``spark.checkpoint.dir`` (the cluster setting) or the context's
+    checkpoint directory; when neither is set, the session's table folder
+    (``spark.sql.warehouse.dir``) is used.  A job never invents a folder of
+    its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -42,14 +44,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No checkpoint folder is set: configure spark.checkpoint.dir to a "
-            "folder every executor can reach")
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/empirica"
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point Spark's RDD checkpointing at the shared folder when it is unset."""
+    """Point Spark's checkpointing at the shared folder when it is unset."""
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root + "/checkpoints")
