@@ -22,7 +22,7 @@ def _q(name: str) -> str:
 
 def interior_edges_sql(edges: str, drop_repeats: bool = True) -> str:
     e = f"array_distinct({_q(edges)})" if drop_repeats else _q(edges)
-    return f"filter({e}, (x, i) -> i > 0 AND i < size({e}) - 1)"
+    return f"filter({e}, (edge_, i_) -> i_ > 0 AND i_ < size({e}) - 1)"
 
 
 def interior_edges(edges: str, drop_repeats: bool = True) -> Column:
@@ -45,7 +45,7 @@ def bucket(value: str, edges: str, closed: str = "left") -> Column:
         raise ValueError("closed must be 'left' or 'right'")
     v, e = _q(value), _q(edges)
     return F.expr(f"CASE WHEN {v} IS NOT NULL AND {e} IS NOT NULL "
-                  f"THEN CAST(size(filter({e}, x -> x {op} {v})) + 1 AS INT) END")
+                  f"THEN CAST(size(filter({e}, edge_ -> edge_ {op} {v})) + 1 AS INT) END")
 
 
 def pick_edges(edges: str, positions: list[int]) -> Column:

@@ -53,6 +53,7 @@ def elastic_net(G: np.ndarray, c: np.ndarray, l1: float, l2: float = 0.0,
     denom = diag + l2
     live = denom > 0
     r = c - G @ b
+    next_polish = polish_every
     for sweep in range(max_sweeps):
         full = sweep % 5 == 0
         coords = range(p) if full else np.flatnonzero(b)
@@ -68,35 +69,54 @@ def elastic_net(G: np.ndarray, c: np.ndarray, l1: float, l2: float = 0.0,
                 delta = max(delta, abs(new - old) * np.sqrt(diag[j]))
         if full and delta < 1e-13:
             break
-        if sweep % polish_every == polish_every - 1:
+        if sweep + 1 == next_polish:
+            # Polishing costs a few small solves: retry at doubling intervals.
             polished = _polish(G, c, l1, l2, b)
             if polished is not None:
                 return polished
+            next_polish *= 2
     polished = _polish(G, c, l1, l2, b)
     return polished if polished is not None else b
 
 
-def _polish(G, c, l1, l2, b, kkt_tol: float = 1e-9):
-    """Solve the optimality conditions on the active set; None if they fail."""
-    active = np.flatnonzero(b)
-    out = np.zeros_like(b)
-    if len(active):
-        s = np.sign(b[active])
-        A = G[np.ix_(active, active)] + l2 * np.eye(len(active))
-        rhs = c[active] - l1 * s
-        try:
-            sol = np.linalg.solve(A, rhs)
-        except np.linalg.LinAlgError:
-            sol = np.linalg.lstsq(A, rhs, rcond=None)[0]
-        if np.any(np.sign(sol) != s):
-            return None
-        out[active] = sol
-    grad = c - G @ out - l2 * out
-    inactive = np.setdiff1d(np.arange(len(b)), active)
+def _polish(G, c, l1, l2, b, kkt_tol: float = 1e-9, max_steps: int = 50):
+    """Exact solution from the active set of ``b``, refined by an active-set
+    iteration; None when it does not settle.
+
+    On the active set A with signs s the optimum solves
+    (G_AA + l2 I) b_A = c_A - l1 s_A.  A coordinate whose solved sign
+    disagrees leaves A; the inactive coordinate that most violates
+    |c_j - (Gb)_j| <= l1 joins it.
+    """
+    p = len(b)
+    active = list(np.flatnonzero(b))
+    signs = {j: np.sign(b[j]) for j in active}
     scale = max(1.0, np.abs(c).max())
-    if len(inactive) and np.any(np.abs(grad[inactive]) > l1 + kkt_tol * scale):
-        return None
-    return out
+    for _ in range(max_steps):
+        out = np.zeros(p)
+        if active:
+            idx = np.array(active)
+            s = np.array([signs[j] for j in active])
+            A = G[np.ix_(idx, idx)] + l2 * np.eye(len(idx))
+            rhs = c[idx] - l1 * s
+            try:
+                sol = np.linalg.solve(A, rhs)
+            except np.linalg.LinAlgError:
+                sol = np.linalg.lstsq(A, rhs, rcond=None)[0]
+            wrong = [j for j, v, sg in zip(active, sol, s) if np.sign(v) != sg]
+            if wrong:
+                active = [j for j in active if j not in wrong]
+                continue
+            out[idx] = sol
+        grad = c - G @ out - l2 * out
+        viol = np.abs(grad) - l1
+        viol[active] = -np.inf
+        j = int(np.argmax(viol))
+        if viol[j] <= kkt_tol * scale:
+            return out
+        active.append(j)
+        signs[j] = np.sign(grad[j])
+    return None
 
 
 def elastic_net_path(G, c, alphas, ratio: float, max_sweeps: int = 300) -> np.ndarray:
