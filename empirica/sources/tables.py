@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from empirica.session import checkpoint_root
+from empirica.session import checkpoint_root, ship_package
 from empirica.sources.schemas import SOURCES
 
 
@@ -26,6 +26,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str,
     Projection happens right at the scan, so Parquet reads only the listed
     columns; filters applied later are pushed into the scan by Catalyst.
     """
+    ship_package(spark)
     schema: StructType | None = SOURCES.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(source_path(source_dir, name))
