@@ -119,14 +119,92 @@ def _polish(G, c, l1, l2, b, kkt_tol: float = 1e-9, max_steps: int = 50):
     return None
 
 
+def lasso_path(G: np.ndarray, c: np.ndarray, alphas, max_steps: int | None = None,
+               cond_limit: float = 1e10) -> np.ndarray:
+    """Exact lasso solutions of 1/2 b'Gb - c'b + alpha |b|_1 for each alpha.
+
+    Homotopy: between breakpoints the solution on a fixed active set A with
+    signs s is linear in the penalty, b_A = G_AA^-1 c_A - alpha G_AA^-1 s_A,
+    so every grid penalty in a segment is read off exactly.  A segment ends
+    where an inactive coordinate's correlation reaches the penalty (it
+    joins) or an active coefficient reaches zero (it leaves).  If the active
+    Gram block turns ill-conditioned (exactly collinear features) or the
+    step budget runs out, the remaining penalties fall back to coordinate
+    descent warm-started from the last exact solution.
+    """
+    alphas = np.asarray(alphas, dtype=float)
+    p = len(c)
+    out = np.zeros((len(alphas), p))
+    order = list(np.argsort(alphas)[::-1])
+    lam = float(np.abs(c).max()) if p else 0.0
+    # Penalties at or above the largest correlation give the zero solution.
+    while order and alphas[order[0]] >= lam:
+        order.pop(0)
+    if not order:
+        return out
+    active = [int(np.argmax(np.abs(c)))]
+    signs = [float(np.sign(c[active[0]]))]
+    steps = max_steps if max_steps is not None else 20 * p + 100
+    b_last = np.zeros(p)
+    for _ in range(steps):
+        idx = np.array(active)
+        A = G[np.ix_(idx, idx)]
+        if np.linalg.cond(A) > cond_limit:
+            break
+        s = np.array(signs)
+        u = np.linalg.solve(A, c[idx])
+        w = np.linalg.solve(A, s)
+        inactive = np.setdiff1d(np.arange(p), idx)
+        a = c[inactive] - G[np.ix_(inactive, idx)] @ u
+        d = G[np.ix_(inactive, idx)] @ w
+        nxt, event = 0.0, None
+        with np.errstate(divide="ignore", invalid="ignore"):
+            for sgn in (1.0, -1.0):
+                cand = a / (sgn - d)
+                ok = (cand < lam * (1 - 1e-12)) & (cand > nxt) & np.isfinite(cand)
+                if ok.any():
+                    k = int(np.argmax(np.where(ok, cand, -np.inf)))
+                    nxt, event = float(cand[k]), ("join", int(inactive[k]), sgn)
+            cand = u / w
+            ok = (cand < lam * (1 - 1e-12)) & (cand > nxt) & np.isfinite(cand)
+            if ok.any():
+                k = int(np.argmax(np.where(ok, cand, -np.inf)))
+                nxt, event = float(cand[k]), ("leave", k, 0.0)
+        while order and alphas[order[0]] >= nxt:
+            i = order.pop(0)
+            out[i, idx] = u - alphas[i] * w
+        b_last = np.zeros(p)
+        b_last[idx] = u - nxt * w
+        if not order or event is None:
+            return out
+        lam = nxt
+        if event[0] == "join":
+            active.append(event[1])
+            signs.append(event[2])
+        else:
+            del active[event[1]]
+            del signs[event[1]]
+            if not active:
+                return out
+    b = b_last
+    for i in order:
+        b = elastic_net(G, c, float(alphas[i]), 0.0, b0=b)
+        out[i] = b
+    return out
+
+
 def elastic_net_path(G, c, alphas, ratio: float, max_sweeps: int = 300) -> np.ndarray:
     """Solutions for each alpha (any order), warm-started from large to small.
 
+    A pure lasso (``ratio == 1``) takes the exact homotopy path.
+
     Along a path, neighbouring penalties start from each other's solution,
     so a small sweep budget per penalty suffices except where the design is
     rank-deficient and the penalty is tiny; there the budgeted descent
     iterate is returned.
     """
+    if ratio == 1.0:
+        return lasso_path(G, c, alphas)
     order = np.argsort(alphas)[::-1]
     out = np.zeros((len(alphas), len(c)))
     b = np.zeros(len(c))

@@ -181,3 +181,22 @@ def test_elastic_net_satisfies_optimality_conditions():
         assert np.all(np.abs(grad[~active]) <= l1 + 1e-9)
     XtX, Xty = X.T @ X, X.T @ y
     assert ridge(XtX, Xty, 2.0) == pytest.approx(np.linalg.solve(XtX + 2 * np.eye(30), Xty))
+
+
+def test_lasso_path_is_exact_when_features_outnumber_rows():
+    from empirica.operators.penalized import elastic_net, lasso_path, standardize
+    rng = np.random.default_rng(3)
+    for n, p in [(40, 90), (200, 30)]:
+        X = rng.normal(size=(n, p))
+        y = X[:, :4] @ np.array([1.0, -2.0, 0.5, 3.0]) + rng.normal(size=n)
+        Z, _, _ = standardize(X)
+        G, c = Z.T @ Z / n, Z.T @ y / n
+        alphas = np.array([10 ** (-6 + 8 * i / 99) for i in range(100)])
+        path = lasso_path(G, c, alphas)
+        for a, b in zip(alphas, path):
+            g = c - G @ b
+            on = b != 0
+            assert np.all(np.abs(g[on] - a * np.sign(b[on])) < 1e-8)
+            assert np.all(np.abs(g[~on]) <= a + 1e-8)
+            if a > 1e-2:
+                assert np.allclose(b, elastic_net(G, c, a, 0.0), atol=1e-8)
