@@ -145,7 +145,13 @@ def lasso_path(G: np.ndarray, c: np.ndarray, alphas, max_steps: int | None = Non
     active = [int(np.argmax(np.abs(c)))]
     signs = [float(np.sign(c[active[0]]))]
     steps = max_steps if max_steps is not None else 20 * p + 100
+    # Once the active set spans the design, only departures remain (with
+    # more features than rows the join ratios there are 0/0 rounding noise).
+    rank = int(np.linalg.matrix_rank(G))
     b_last = np.zeros(p)
+    # The coordinate of the last event may not undo it at once: its ratio
+    # then sits at the current penalty up to rounding.
+    last = -1
     for _ in range(steps):
         idx = np.array(active)
         A = G[np.ix_(idx, idx)]
@@ -159,14 +165,16 @@ def lasso_path(G: np.ndarray, c: np.ndarray, alphas, max_steps: int | None = Non
         d = G[np.ix_(inactive, idx)] @ w
         nxt, event = 0.0, None
         with np.errstate(divide="ignore", invalid="ignore"):
-            for sgn in (1.0, -1.0):
-                cand = a / (sgn - d)
-                ok = (cand < lam * (1 - 1e-12)) & (cand > nxt) & np.isfinite(cand)
+            for sgn in (1.0, -1.0) if len(active) < rank else ():
+                gap = sgn - d
+                cand = a / gap
+                ok = (cand < lam * (1 - 1e-12)) & (cand > nxt) & np.isfinite(cand) \
+                    & (np.abs(gap) > 1e-9) & (inactive != last)
                 if ok.any():
                     k = int(np.argmax(np.where(ok, cand, -np.inf)))
                     nxt, event = float(cand[k]), ("join", int(inactive[k]), sgn)
             cand = u / w
-            ok = (cand < lam * (1 - 1e-12)) & (cand > nxt) & np.isfinite(cand)
+            ok = (cand < lam * (1 - 1e-12)) & (cand > nxt) & np.isfinite(cand) & (idx != last)
             if ok.any():
                 k = int(np.argmax(np.where(ok, cand, -np.inf)))
                 nxt, event = float(cand[k]), ("leave", k, 0.0)
@@ -176,21 +184,38 @@ def lasso_path(G: np.ndarray, c: np.ndarray, alphas, max_steps: int | None = Non
         b_last = np.zeros(p)
         b_last[idx] = u - nxt * w
         if not order or event is None:
-            return out
+            return _checked(G, c, alphas, out)
         lam = nxt
         if event[0] == "join":
             active.append(event[1])
             signs.append(event[2])
+            last = event[1]
         else:
+            last = active[event[1]]
             del active[event[1]]
             del signs[event[1]]
             if not active:
-                return out
+                return _checked(G, c, alphas, out)
     b = b_last
     for i in order:
         b = elastic_net(G, c, float(alphas[i]), 0.0, b0=b)
         out[i] = b
-    return out
+    return _checked(G, c, alphas, out)
+
+
+def _checked(G, c, alphas, path, kkt_tol: float = 1e-9):
+    """Re-solve, warm-started, any path solution failing the lasso optimality
+    conditions (rounding near collinear features)."""
+    scale = max(1.0, float(np.abs(c).max()))
+    for i, a in enumerate(alphas):
+        b = path[i]
+        g = c - G @ b
+        on = b != 0
+        err = max(np.abs(g[on] - a * np.sign(b[on])).max(initial=0.0),
+                  (np.abs(g[~on]) - a).max(initial=0.0))
+        if err > kkt_tol * scale:
+            path[i] = elastic_net(G, c, float(a), 0.0, b0=b)
+    return path
 
 
 def elastic_net_path(G, c, alphas, ratio: float, max_sweeps: int = 300) -> np.ndarray:
