@@ -17,6 +17,7 @@ from empirica.operators.stats import describe
 from empirica.sources.bonds import extract_in_batches, screen_universe, universe_trades
 from empirica.sources.schemas import BOND_TRADES
 from empirica.sources.tables import read_source, store_path, write_table
+from empirica.streaming.trades import read_stream_output, stream_locations, stream_universe_trades
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 TRADE_START, TRADE_END = "2014-01-01", "2016-11-30"
@@ -48,6 +49,18 @@ def bond_trades_extract(spark: SparkSession, src: str, batch_size: int = 1000,
     return spark.read.schema(schema).parquet(out).drop("batch")
 
 
+def bond_trades_stream(spark: SparkSession, src: str) -> DataFrame:
+    """Universe trades in the window, loaded by a restartable stream.
+
+    The stream reads the trade files of ``src``; a repeated call finds no
+    new files and leaves the stored rows as they are.
+    """
+    out, checkpoint = stream_locations(spark, "bond_trades_stream", src, TRADE_START, TRADE_END)
+    stream_universe_trades(spark, src, _universe(spark, src), out, checkpoint,
+                           TRADE_START, TRADE_END, file_pattern="bond_trades.parquet")
+    return read_stream_output(spark, out)
+
+
 def outstanding_counts(universe: DataFrame, start: str, end: str) -> DataFrame:
     """Bonds alive at each quarter end inside [start, end] (each bond once).
 
