@@ -132,30 +132,65 @@ def monomials(n_inputs: int, degree: int) -> list[tuple[int, ...]]:
             for c in itertools.combinations_with_replacement(range(n_inputs), d)]
 
 
-def _monomial_sql(term: tuple[int, ...]) -> str:
-    return " * ".join(f"`{INPUTS[i]}`" for i in term) if term else "1.0"
+def column_moments(df: DataFrame, matrix, width: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Mean and population sd of the ``width`` columns that ``matrix`` makes
+    from each pandas batch, in one pass over ``df``.
+
+    Each partition emits its count, means and centred sums of squares per
+    column; partials are merged with the exact pairwise rule
+    M2 = sum M2_i + sum n_i (mean_i - mean)^2, so only ``width`` rows reach
+    the Spark driver however many partitions there are.
+    """
+    def partial(batches):
+        n, mu, m2 = 0, np.zeros(width), np.zeros(width)
+        for pdf in batches:
+            M = matrix(pdf)
+            k = len(M)
+            if k == 0:
+                continue
+            bm = M.mean(axis=0)
+            bm2 = ((M - bm) ** 2).sum(axis=0)
+            tot = n + k
+            delta = bm - mu
+            m2 = m2 + bm2 + delta ** 2 * n * k / tot
+            mu = mu + delta * k / tot
+            n = tot
+        if n:
+            yield pd.DataFrame({"i": np.arange(width, dtype="int32"), "n": n, "mu": mu, "m2": m2})
+    parts = df.mapInPandas(partial, "i int, n long, mu double, m2 double").cache()
+    pooled = parts.groupBy("i").agg(F.sum("n").alias("n_total"),
+                                    (F.sum(F.col("n") * F.col("mu")) / F.sum("n")).alias("mean"))
+    rows = parts.join(pooled, "i").groupBy("i").agg(
+        F.first("n_total").alias("n_total"), F.first("mean").alias("mean"),
+        F.sum(F.col("m2") + F.col("n") * (F.col("mu") - F.col("mean")) ** 2).alias("m2")) \
+        .orderBy("i").collect()
+    parts.unpersist()
+    n_rows = int(rows[0]["n_total"])
+    mean = np.array([r["mean"] for r in rows], dtype=float)
+    sd = np.sqrt(np.array([r["m2"] for r in rows], dtype=float) / n_rows)
+    return mean, sd, n_rows
 
 
 def polynomial_lasso_predictions(train: DataFrame, test: DataFrame,
                                  degree: int = POLY_DEGREE, alpha: float = POLY_ALPHA):
     terms = monomials(len(INPUTS), degree)
     p = len(terms)
-    exprs = [_monomial_sql(t) for t in terms]
-    stats = train.agg(*[F.expr(f"avg({e})").alias(f"m{i}") for i, e in enumerate(exprs)],
-                      *[F.expr(f"stddev_pop({e})").alias(f"s{i}") for i, e in enumerate(exprs)],
-                      F.avg("observed_price").alias("ybar"), F.count("*").alias("n")).first()
-    mean = np.array([stats[f"m{i}"] for i in range(p)], dtype=float)
-    sd = np.array([stats[f"s{i}"] or 0.0 for i in range(p)], dtype=float)
-    ybar, n = float(stats["ybar"]), int(stats["n"])
-    safe = np.where(sd > 1e-12 * np.maximum(1.0, np.abs(mean)), sd, np.inf)
 
-    def design(pdf):
+    def raw(pdf):
         X = pdf[INPUTS].to_numpy(dtype=float)
-        M = np.ones((len(pdf), p))
+        M = np.ones((len(pdf), p + 1))
         for j, t in enumerate(terms):
             for i in t:
                 M[:, j] *= X[:, i]
-        return (M - mean) / safe
+        M[:, p] = pdf["observed_price"].to_numpy(dtype=float) if "observed_price" in pdf else 0.0
+        return M
+
+    mean_all, sd_all, n = column_moments(train.select(*INPUTS, "observed_price"), raw, p + 1)
+    mean, sd, ybar = mean_all[:p], sd_all[:p], float(mean_all[p])
+    safe = np.where(sd > 1e-12 * np.maximum(1.0, np.abs(mean)), sd, np.inf)
+
+    def design(pdf):
+        return (raw(pdf)[:, :p] - mean) / safe
 
     iu = np.triu_indices(p)
 
