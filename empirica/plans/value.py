@@ -99,20 +99,25 @@ def dependent_sort(panel: DataFrame, n: int = 5) -> DataFrame:
     return _value_premium(cells)
 
 
+def _store_with_mean(monthly: DataFrame, name: str) -> DataFrame:
+    """Store the monthly premia, then their time mean from the stored copy,
+    so the sort plan runs once."""
+    stored = write_table(monthly, name + "_monthly")
+    write_table(stored.agg(F.avg("value_premium").alias("value_premium"),
+                           F.count("*").alias("n_months")), name)
+    return stored
+
+
 def independent_double_sort(spark: SparkSession, src: str) -> DataFrame:
     """Monthly value premium from independent NYSE 5 x 5 sorts on size and bm.
 
     The time mean of the premium is stored as ``value_premium_independent``.
     """
     monthly = independent_sort(_bm_panel(spark, src))
-    write_table(monthly.agg(F.avg("value_premium").alias("value_premium"),
-                            F.count("*").alias("n_months")), "value_premium_independent")
-    return monthly
+    return _store_with_mean(monthly, "value_premium_independent")
 
 
 def dependent_double_sort(spark: SparkSession, src: str) -> DataFrame:
     """Monthly value premium from bm quintiles formed within size quintiles."""
     monthly = dependent_sort(_bm_panel(spark, src))
-    write_table(monthly.agg(F.avg("value_premium").alias("value_premium"),
-                            F.count("*").alias("n_months")), "value_premium_dependent")
-    return monthly
+    return _store_with_mean(monthly, "value_premium_dependent")

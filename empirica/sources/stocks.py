@@ -33,14 +33,22 @@ def split_stock_months(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def distinct_stock_months(raw: DataFrame) -> DataFrame:
-    """One row per (permno, month); rows equal in those keys are copies."""
-    return dedupe(raw.where(F.col("permno").isNotNull() & F.col("month").isNotNull()),
-                  ["permno", "month"])
+    """One row per (permno, month); rows equal in those keys are copies.
+
+    Rows are hash-partitioned by stock before the de-duplication, which that
+    partitioning already satisfies, so per-stock windows downstream (lags,
+    fills, rolling betas) reuse it instead of shuffling the panel again.  A
+    stock's history is bounded by its listing span, so no partition key is
+    hot.
+    """
+    kept = raw.where(F.col("permno").isNotNull() & F.col("month").isNotNull())
+    return dedupe(kept.repartition("permno"), ["permno", "month"])
 
 
 def distinct_stock_days(raw: DataFrame) -> DataFrame:
-    return dedupe(raw.where(F.col("permno").isNotNull() & F.col("date").isNotNull()),
-                  ["permno", "date"])
+    """One row per (permno, date), partitioned by stock like the monthly panel."""
+    kept = raw.where(F.col("permno").isNotNull() & F.col("date").isNotNull())
+    return dedupe(kept.repartition("permno"), ["permno", "date"])
 
 
 def latest_annual_accounts(raw: DataFrame) -> DataFrame:
