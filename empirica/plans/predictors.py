@@ -165,31 +165,42 @@ def _fold_rows(spark: SparkSession, src: str, industry: str | None) -> DataFrame
     return rows.join(F.broadcast(folds), "month")
 
 
-def _fold_scores(pdf: pd.DataFrame, alphas: np.ndarray, ratio: float) -> np.ndarray:
-    """Test mean squared error of each alpha on one fold (train-only scaling)."""
+def _fold_scores(pdf: pd.DataFrame, alphas: np.ndarray, ratios: list[float]) -> np.ndarray:
+    """Test mean squared error per (mix, alpha) on one fold (train-only scaling).
+
+    The Gram matrix of the standardised training rows is built once and
+    shared by every mix; the result has one row per mix.
+    """
     X, y = _matrix(pdf)
     train = (pdf["role"] == "train").to_numpy()
     Z, mean, sd = standardize(X[train])
     G, c = _gram(Z, y[train])
-    coefs = elastic_net_path(G, c, alphas, ratio)
     Zt, _, _ = standardize(X[~train], mean, sd)
-    resid = y[~train][None, :] - coefs @ Zt.T
-    return (resid ** 2).mean(axis=1)
+    out = []
+    for ratio in ratios:
+        coefs = elastic_net_path(G, c, alphas, ratio)
+        resid = y[~train][None, :] - coefs @ Zt.T
+        out.append((resid ** 2).mean(axis=1))
+    return np.vstack(out)
 
 
 def elastic_net_grid_search(spark: SparkSession, src: str) -> DataFrame:
-    """Mean test RMSE over folds for 100 penalties x 3 mixes; ranked."""
+    """Mean test RMSE over folds for 100 penalties x 3 mixes; ranked.
+
+    Each fold's rows are shuffled to one group once and all mixes are scored
+    there, so the fold data is not replicated per mix.
+    """
     rows = _fold_rows(spark, src, HOLDOUT_INDUSTRY)
-    ratios = spark.createDataFrame([(r,) for r in GRID_RATIOS], "l1_ratio double")
-    expanded = rows.join(F.broadcast(ratios), how="inner")
     alphas = np.array(GRID_ALPHAS)
+    ratios = [float(r) for r in GRID_RATIOS]
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        ratio = float(pdf["l1_ratio"].iloc[0])
-        mse = _fold_scores(pdf, alphas, ratio)
-        return pd.DataFrame({"fold": int(pdf["fold"].iloc[0]), "alpha": alphas,
-                             "l1_ratio": ratio, "rmse": np.sqrt(mse)})
-    scores = expanded.groupBy("industry", "fold", "l1_ratio").applyInPandas(
+        mse = _fold_scores(pdf, alphas, ratios)
+        return pd.DataFrame({"fold": int(pdf["fold"].iloc[0]),
+                             "alpha": np.tile(alphas, len(ratios)),
+                             "l1_ratio": np.repeat(ratios, len(alphas)),
+                             "rmse": np.sqrt(mse.reshape(-1))})
+    scores = rows.groupBy("industry", "fold").applyInPandas(
         score, "fold int, alpha double, l1_ratio double, rmse double")
     mean = scores.groupBy("alpha", "l1_ratio").agg(F.avg("rmse").alias("mean_rmse"))
     # 300 grid points: ranking the small result needs no partitioning.
@@ -206,7 +217,7 @@ def lasso_feature_selection(spark: SparkSession, src: str) -> DataFrame:
     alphas = np.array(GRID_ALPHAS)
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        mse = _fold_scores(pdf, alphas, 1.0)
+        mse = _fold_scores(pdf, alphas, [1.0])[0]
         return pd.DataFrame({"industry": pdf["industry"].iloc[0], "fold": int(pdf["fold"].iloc[0]),
                              "alpha": alphas, "mse": mse})
     scores = rows.groupBy("industry", "fold").applyInPandas(
