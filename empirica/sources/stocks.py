@@ -35,20 +35,21 @@ def split_stock_months(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def distinct_stock_months(raw: DataFrame) -> DataFrame:
     """One row per (permno, month); rows equal in those keys are copies.
 
-    Rows are hash-partitioned by stock before the de-duplication, which that
-    partitioning already satisfies, so per-stock windows downstream (lags,
-    fills, rolling betas) reuse it instead of shuffling the panel again.  A
-    stock's history is bounded by its listing span, so no partition key is
-    hot.
+    The de-duplication runs before any shuffle by stock: its map-side
+    partial step collapses copies inside each input split, so even if one
+    stock's copies held a third of the table, what crosses the network is
+    at most one row per key and split.  Per-stock windows downstream then
+    shuffle the distinct rows, whose size per stock is bounded by its
+    listing span.
     """
     kept = raw.where(F.col("permno").isNotNull() & F.col("month").isNotNull())
-    return dedupe(kept.repartition("permno"), ["permno", "month"])
+    return dedupe(kept, ["permno", "month"])
 
 
 def distinct_stock_days(raw: DataFrame) -> DataFrame:
-    """One row per (permno, date), partitioned by stock like the monthly panel."""
+    """One row per (permno, date), de-duplicated like the monthly panel."""
     kept = raw.where(F.col("permno").isNotNull() & F.col("date").isNotNull())
-    return dedupe(kept.repartition("permno"), ["permno", "date"])
+    return dedupe(kept, ["permno", "date"])
 
 
 def latest_annual_accounts(raw: DataFrame) -> DataFrame:
