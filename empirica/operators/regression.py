@@ -110,19 +110,52 @@ def grouped_ols(df: DataFrame, y: str, xs: list[str], by: list[str],
 
 # ---- cross-products collected to the driver (one model) ---------------------
 
+# Above this many products, Z'Z is accumulated per partition with NumPy:
+# thousands of SQL aggregates in one plan cost more to analyse and compile
+# than the matrix products themselves.
+SQL_PRODUCT_LIMIT = 100
+
+
 def cross_products(df: DataFrame, cols: list[str]) -> tuple[int, np.ndarray]:
-    """(n, Z'Z) of the listed columns over all rows, as one aggregation."""
-    aggs = [F.count("*").alias("_n")]
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            aggs.append(F.expr(f"sum({_q(cols[i])} * {_q(cols[j])})").alias(f"_s{i}_{j}"))
-    row = df.agg(*aggs).first()
+    """(n, Z'Z) of the listed columns over all rows.
+
+    A product with a null factor adds nothing, as in SQL ``sum``.  Narrow
+    designs are one aggregation of column products; wide ones reduce each
+    partition to its own Z'Z in ``mapInPandas`` and sum the m(m+1)/2 entries
+    with a grouped aggregation, so only one m x m matrix per partition
+    crosses the network and one reaches the Spark driver.
+    """
     m = len(cols)
+    if m * (m + 1) // 2 <= SQL_PRODUCT_LIMIT:
+        aggs = [F.count("*").alias("_n")]
+        for i in range(m):
+            for j in range(i, m):
+                aggs.append(F.expr(f"sum({_q(cols[i])} * {_q(cols[j])})").alias(f"_s{i}_{j}"))
+        row = df.agg(*aggs).first()
+        G = np.zeros((m, m))
+        for i in range(m):
+            for j in range(i, m):
+                G[i, j] = G[j, i] = row[f"_s{i}_{j}"] or 0.0
+        return int(row["_n"]), G
+    iu = np.triu_indices(m)
+
+    def partial(batches):
+        n, acc = 0, np.zeros((m, m))
+        for pdf in batches:
+            Z = np.nan_to_num(pdf.to_numpy(dtype=float), nan=0.0)
+            acc += Z.T @ Z
+            n += len(pdf)
+        yield pd.DataFrame({"i": np.arange(len(iu[0]) + 1, dtype="int32"),
+                            "v": np.append(acc[iu], float(n))})
+    sums = df.select(*[F.col(_q(c)).cast("double") for c in cols]) \
+        .mapInPandas(partial, "i int, v double") \
+        .groupBy("i").agg(F.sum("v").alias("v")).toPandas()
+    vals = np.zeros(len(iu[0]) + 1)
+    vals[sums["i"].to_numpy()] = sums["v"].to_numpy()
     G = np.zeros((m, m))
-    for i in range(m):
-        for j in range(i, m):
-            G[i, j] = G[j, i] = row[f"_s{i}_{j}"] or 0.0
-    return int(row["_n"]), G
+    G[iu] = vals[:-1]
+    G = G + G.T - np.diag(np.diag(G))
+    return int(round(vals[-1])), G
 
 
 # ---- fixed effects ------------------------------------------------------------

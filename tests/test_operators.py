@@ -200,3 +200,20 @@ def test_lasso_path_is_exact_when_features_outnumber_rows():
             assert np.all(np.abs(g[~on]) <= a + 1e-8)
             if a > 1e-2:
                 assert np.allclose(b, elastic_net(G, c, a, 0.0), atol=1e-8)
+
+
+def test_wide_cross_products_match_the_sql_form(spark):
+    import empirica.operators.regression as regression
+    rng = np.random.default_rng(7)
+    rows = [tuple(float(v) for v in rng.normal(size=16)) for _ in range(300)]
+    # Odd rows: nulls in some cells, which must add nothing to the products.
+    rows += [(None,) + rows[0][1:], rows[1][:5] + (None,) * 11]
+    cols = [f"c{i}" for i in range(16)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols)).repartition(3)
+    n_wide, wide = regression.cross_products(df, cols)
+    Z = np.nan_to_num(np.array([[np.nan if v is None else v for v in r] for r in rows]))
+    assert n_wide == len(rows)
+    assert np.allclose(wide, Z.T @ Z, rtol=1e-12, atol=1e-9)
+    n_sql, narrow = regression.cross_products(df, cols[:4])
+    assert n_sql == len(rows)
+    assert np.allclose(narrow, wide[:4, :4], rtol=1e-12, atol=1e-9)
