@@ -63,20 +63,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 _SHIPPED: set[str] = set()
 
 
+def _local_folder(root: str) -> str | None:
+    """The filesystem path of ``root`` when it is one (no scheme or file:)."""
+    if root.startswith("file://"):
+        return root[len("file://"):]
+    if root.startswith("file:"):
+        return root[len("file:"):]
+    return None if "://" in root else root
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session.
 
     The pandas stages (grouped model fits, per-partition predictions) run
     package functions inside tasks.  Like ``--py-files``, the package is
-    zipped once per application on the Spark driver and added with
-    ``addPyFile``, so executors fetch it from the driver however they were
-    started.
+    zipped once per application and added with ``addPyFile``, so executors
+    fetch it however they were started.  The archive goes to the shared
+    checkpoint folder when that is a mounted path; for a remote store (such
+    as ``hdfs://``) it is built beside the Spark driver, which serves it.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    out = tempfile.mkdtemp(prefix="empirica-code-")
+    shared = _local_folder(checkpoint_root(spark))
+    if shared is not None:
+        out = os.path.join(shared, "code", sc.applicationId)
+        os.makedirs(out, exist_ok=True)
+    else:
+        out = tempfile.mkdtemp(prefix="empirica-code-")
     archive = shutil.make_archive(os.path.join(out, "empirica"), "zip",
                                   root_dir=os.path.dirname(package_dir),
                                   base_dir=os.path.basename(package_dir))
