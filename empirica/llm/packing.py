@@ -3,39 +3,63 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from empirica.llm.common import REMEMBERED_WORDS, python_stage, read
+from empirica.llm.common import python_stage, read
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, bucket int, ids binary"
+# Words whose token ids a worker remembers, about 200 bytes each, before it starts afresh.
+REMEMBERED_TOKENS = 700_000
+SIGNS_AFTER_LETTER = re.compile(rb"(?<=[A-Za-z0-9])[!-/:-@\[-`{-~]+$")
 
 
 class WordTokens(dict):
     """Token ids of each space-separated word, as little-endian 32-bit numbers.
 
     The tokenizer drops white space and never joins across it, so the ids of a
-    text are the ids of its words one after the other.
+    text are the ids of its words one after the other.  It also lowers capitals
+    and splits signs from letters, so ``Word,`` is looked up as ``word`` and ``,``.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        # Words of lower-case letters alone are neither changed nor split, so those steps are left out for them.
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def encode(self, words: Iterable[bytes]) -> None:
+        """Look up new words; those with special tokens are never cut."""
+        texts: dict[bool, list[str]] = {True: [], False: []}
+        for text in (word.decode("utf-8") for word in words):
+            texts[text.isalpha() and text == text.lower() and is_normalized("NFC", text)].append(text)
+        for plain, own in texts.items():
+            coder = self.plain if plain else self.tokenizer
+            for text, coded in zip(own, coder.encode_batch_fast(own, add_special_tokens=False), strict=True):
+                self[text.encode()] = np.array(coded.ids, "<u4").tobytes()
 
     def of(self, text: str | None) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
-        new = list(set(words) - self.keys())
-        if len(self) + len(new) > REMEMBERED_WORDS:
+        raw = (text or "").encode("utf-8", "replace")
+        # Lowering bytes changes ASCII letters only, which no other character depends on.
+        words = (raw if b"<|" in raw else raw.lower()).replace(b"\n", b" ").split(b" ")
+        new = [word for word in set(words) if word not in self]
+        if len(self) + len(new) > REMEMBERED_TOKENS:
             self.clear()
             new = list(set(words))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(coded.ids, "<u4").tobytes()
+        cut = {word: found for word in new if b"<|" not in word and (found := SIGNS_AFTER_LETTER.search(word))}
+        parts = {part for found in cut.values() for part in (found.string[:found.start()], found[0])}
+        self.encode({part for part in parts.union(word for word in new if word not in cut) if part not in self})
+        for word, found in cut.items():
+            self[word] = self[word[:found.start()]] + self[found[0]]
         return b"".join(map(self.__getitem__, words))
 
 
