@@ -61,25 +61,23 @@ def near_pairs(codes: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, n
         every, some = np.bitwise_and.reduceat(pattern, first), np.bitwise_or.reduceat(pattern, first)
         shared = np.bitwise_and.reduceat(mask, first) & ~(every ^ some)
         levels.append((every & shared, shared))
-    top = len(levels) - 1
-    low, high = np.triu_indices(len(levels[top][0]))
-    waiting = [(top, low, high)]
     step = np.arange(FAN)
+    # Pairs of nodes whose children wait to be compared; the first stands for the whole tree.
+    waiting = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while waiting:
         level, low, high = waiting.pop()
         pattern, mask = levels[level]
+        low, high = (x.ravel() for x in np.broadcast_arrays(low[:, None, None] * FAN + step[:, None],
+                                                            high[:, None, None] * FAN + step))
+        real = (low <= high) & (high < len(pattern))
+        low, high = low[real], high[real]
         near = np.bitwise_count((pattern[low] ^ pattern[high]) & mask[low] & mask[high]) <= max_bits
         low, high = low[near], high[near]
         if level == 0:
             yield low[low < high], high[low < high]
             continue
-        size = len(levels[level - 1][0])
         for first in range(0, len(low), PAIRS // FAN ** 2):
-            own = slice(first, first + PAIRS // FAN ** 2)
-            below = np.broadcast_arrays((low[own, None, None] * FAN + step[:, None]), high[own, None, None] * FAN + step)
-            a, b = (x.ravel() for x in below)
-            real = (a <= b) & (b < size)
-            waiting.append((level - 1, a[real], b[real]))
+            waiting.append((level - 1, low[first:first + PAIRS // FAN ** 2], high[first:first + PAIRS // FAN ** 2]))
 
 
 def fingerprint_links(classes: DataFrame, max_bits: int, crowd: int = 50_000) -> DataFrame:
@@ -104,6 +102,7 @@ def fingerprint_links(classes: DataFrame, max_bits: int, crowd: int = 50_000) ->
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, "bucket"):
+            frame = frame[frame["bucket"].duplicated(keep=False)]
             codes, ids = frame["fp"].to_numpy(np.int64).view(np.uint64), frame["id"].to_numpy()
             order = np.lexsort((gray_rank(codes), frame["bucket"].to_numpy()))
             codes, ids, labels = codes[order], ids[order], np.arange(len(order))
@@ -112,7 +111,7 @@ def fingerprint_links(classes: DataFrame, max_bits: int, crowd: int = 50_000) ->
             linked = labels != np.arange(len(labels))
             yield pd.DataFrame({"a": ids[linked], "b": ids[labels[linked]]})
 
-    bucket = (F.col("place.value") * 64 + F.col("place.band")).alias("bucket")
+    bucket = F.xxhash64("place.value", "place.band").alias("bucket")
     small = placed.join(crowded, "place", "left_anti").select(bucket, "fp", "id")
     links = python_stage(small.repartition("bucket").sortWithinPartitions("bucket"), search, "a long, b long")
     if crowded.isEmpty():
