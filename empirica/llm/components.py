@@ -12,8 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each linked id.
 
     ``links`` has columns ``a`` and ``b``; the result has ``id`` and
-    ``component`` for every id that stands in a link between two different
-    ids.  Each round first points the larger neighbours of an id at its
+    ``component`` for every linked id but the smallest of each component, which
+    is its own.  Each round first points the larger neighbours of an id at its
     smallest neighbour, then does the same for the smaller ones, until every
     id points at the smallest of its component.  The number of links never
     grows.  Minima are combined before the shuffle, and an id with many links
