@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from empirica.operators.quantiles import counted_quantiles, exact_quantiles, value_counts
+
 SUMMARY_PROBS = (0.05, 0.5, 0.95)
 
 
@@ -48,14 +50,29 @@ def describe(df: DataFrame, measures: list[str], by: list[str] | None = None,
              with_count: bool = True) -> DataFrame:
     """One row per measure (and group): n, mean, sd, min, p05, p50, p95, max.
 
-    The measures are unpivoted into one value column, so all of them are
-    summarised by a single aggregation.
+    The measures are unpivoted into one value column and equal values are
+    counted, so ``df`` is computed once and no task holds a whole measure.
     """
     by = list(by or [])
     wide = df.select(*by, *[F.col(m).cast("double").alias(m) for m in measures])
     long = wide.unpivot(by, measures, "measure", "value")
-    agg = long.groupBy("measure", *by).agg(*summary_aggs("value", with_count))
-    return _unpack_summary(agg, ["measure", *by], with_count)
+    summary = distribution(long, ["measure", *by], SUMMARY_PROBS)
+    return _unpack_summary(summary, ["measure", *by], with_count)
+
+
+def distribution(df: DataFrame, by: list[str], probs, value: str = "value") -> DataFrame:
+    """n, mean, sd, min, max and the quantiles ``_q`` of a double column per group; nulls don't count."""
+    counts = value_counts(df, by, value)
+    group, v = F.struct(F.lit(0), *by).alias("_group"), F.col(value)
+    known = F.when(v.isNotNull(), F.col("_n")).otherwise(0)
+    first = counts.groupBy(group).agg(
+        F.sum(known).alias("n"), F.try_divide(F.sum(v * F.col("_n")), F.sum(known)).alias("mean"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    spread = counts.select(group, v, "_n").join(first, "_group").groupBy("_group", "n", "mean", "min", "max").agg(
+        F.sqrt(F.try_divide(F.sum(F.col("_n") * F.pow(v - F.col("mean"), 2)), F.first("n") - 1)).alias("sd"))
+    found = counted_quantiles(counts, by, value, probs, "_q").select(group, "_q")
+    return spread.join(found, "_group", "left").select(
+        *[F.col("_group")[name].alias(name) for name in by], "n", "mean", "sd", "min", "_q", "max")
 
 
 def weighted_mean(value: str, weight: str) -> Column:
@@ -74,9 +91,13 @@ def clip(col: str, lo, hi) -> Column:
 
 def pooled_quantiles(df: DataFrame, cols: list[str], probs,
                      approx_accuracy: int | None = None) -> dict[str, list[float]]:
-    """Quantiles of several pooled columns from one aggregation (a few scalars)."""
-    row = df.agg(*[quantile_expr(c, probs, approx_accuracy).alias(c) for c in cols]).first()
-    return {c: list(row[c]) if row[c] is not None else None for c in cols}
+    """Quantiles of several pooled columns, a few scalars, without one task seeing a whole column."""
+    if approx_accuracy:
+        row = df.agg(*[quantile_expr(c, probs, approx_accuracy).alias(c) for c in cols]).first()
+        return {c: list(row[c]) if row[c] is not None else None for c in cols}
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "measure", "value")
+    found = {r["measure"]: r["quantiles"] for r in exact_quantiles(long, ["measure"], "value", probs).collect()}
+    return {c: found.get(c) for c in cols}
 
 
 def winsorize(df: DataFrame, cols: list[str], cut: float = 0.01,
@@ -124,7 +145,7 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
                            F.lit(0).cast("long").alias("count"))
     width = (hi - lo) / bins
     if width > 0:
-        b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins))
+        b = F.greatest(F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)), F.lit(1))
     else:
         b = F.lit(1)
     counts = values.groupBy(b.cast("int").alias("bin")).agg(F.count("*").alias("count"))

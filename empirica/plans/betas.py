@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from empirica.functions.dates import month_from_index, month_index
 from empirica.operators.panel import fill_span
 from empirica.operators.rolling import rolling_slope
-from empirica.operators.stats import box_stats, quantile_expr
+from empirica.operators.stats import box_stats, distribution, quantile_expr
 from empirica.plans import inputs
 from empirica.sources.tables import write_table
 
@@ -129,6 +129,18 @@ def beta_coverage(spark: SparkSession, src: str) -> DataFrame:
     return per_month.unpivot(["month"], ["beta_monthly", "beta_daily"], "name", "share")
 
 
+def beta_distribution(spark: SparkSession, src: str) -> DataFrame:
+    """Distribution of both beta estimates over all stock-months, one row per estimate."""
+    names = ["beta_monthly", "beta_daily"]
+    base = inputs.stock_months(spark, src).select("permno", "month")
+    wide = combine_betas(_monthly(spark, src), _daily(spark, src))
+    long = base.join(wide, ["permno", "month"]).unpivot(["permno"], names, "name", "value")
+    found = distribution(long.select("name", "value"), ["name"], [0.25, 0.5, 0.75])
+    return spark.createDataFrame([(name,) for name in names], "name string").join(found, "name", "left").select(
+        "name", F.coalesce("n", F.lit(0)).alias("n"), "mean", "sd", "min", F.col("_q")[0].alias("p25"),
+        F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+
+
 def _monthly_deciles(betas: DataFrame, approx_accuracy: int | None) -> DataFrame:
     q = betas.groupBy("month").agg(
         quantile_expr("beta_monthly", DECILE_PROBS, approx_accuracy).alias("q"))
