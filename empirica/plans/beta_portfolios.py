@@ -9,7 +9,7 @@ back to the stock rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from empirica.operators.sorts import assign_buckets, breakpoints
@@ -45,11 +45,11 @@ def median_long_short(panel: DataFrame) -> DataFrame:
         "month", "low", "high", (F.col("high") - F.col("low")).alias("long_short"))
 
 
-def decile_portfolios(panel: DataFrame, n: int = 10) -> DataFrame:
-    """Ten value-weighted portfolios on lagged beta; an edge value goes up."""
+def decile_portfolios(panel: DataFrame, n: int = 10, by: str = "beta") -> DataFrame:
+    """Value-weighted portfolios on ``by``, lagged beta unless told otherwise; an edge value goes up."""
     probs = [k / n for k in range(1, n)]
-    edges = breakpoints(panel, ["month"], "beta", probs)
-    placed = assign_buckets(panel, edges, ["month"], "beta", "portfolio",
+    edges = breakpoints(panel, ["month"], by, probs)
+    placed = assign_buckets(panel, edges, ["month"], by, "portfolio",
                             drop_repeats=False, outer_infinite=False, closed="left")
     return placed.groupBy("month", "portfolio").agg(
         weighted_mean("ret_excess", "mktcap_lag").alias("ret"),
@@ -87,6 +87,32 @@ def beta_long_short_test(spark: SparkSession, src: str) -> DataFrame:
         "mean", "std_error", "t_stat", F.col("n").alias("n_months"))
 
 
+def beta_extreme_decile_test(spark: SparkSession, src: str) -> DataFrame:
+    """Mean return of the highest minus the lowest beta decile with a 1-lag Newey-West t-statistic."""
+    end = {name: F.max(F.when(F.col("portfolio") == k, F.col("ret"))) for name, k in (("low", 1), ("high", 10))}
+    series = decile_portfolios(_panel(spark, src)).groupBy("month").agg(
+        (end["high"] - end["low"]).alias("spread")).where("spread is not null")
+    return newey_west_mean(series, "spread", "month", 1).select(
+        "mean", "std_error", "t_stat", F.col("n").alias("n_months"))
+
+
+def momentum_panel(stock_months: DataFrame) -> DataFrame:
+    """Stock-months with a return, positive lagged size and the compound return of months t-12 to t-2.
+
+    All eleven months must be there with a return; a gap is never bridged.
+    """
+    past = Window.partitionBy("permno").orderBy("mi").rangeBetween(-12, -2)
+    momentum = F.when(F.count("ret_excess").over(past) == 11,
+                      F.product(1 + F.col("ret_excess")).over(past) - 1)
+    return inputs.with_month_index(stock_months).withColumn("momentum", momentum).where(
+        "momentum is not null and ret_excess is not null and mktcap_lag > 0")
+
+
+def momentum_decile_returns(spark: SparkSession, src: str) -> DataFrame:
+    """Monthly value-weighted returns of ten portfolios sorted on past returns."""
+    return decile_portfolios(momentum_panel(inputs.stock_months(spark, src)), by="momentum")
+
+
 def portfolio_capm_performance(spark: SparkSession, src: str) -> DataFrame:
     """CAPM alpha, beta and mean excess return of each beta portfolio."""
     return capm_performance(decile_portfolios(_panel(spark, src)),
