@@ -16,7 +16,7 @@ from empirica.functions.dates import quarter_index, quarter_start_from_index, ye
 from empirica.operators.stats import describe
 from empirica.sources.bonds import extract_in_batches, screen_universe, universe_trades
 from empirica.sources.schemas import BOND_TRADES
-from empirica.sources.tables import read_source, store_path, write_table
+from empirica.sources.tables import read_source, source_path, store_path, write_table
 from empirica.streaming.trades import read_stream_output, stream_locations, stream_universe_trades
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -52,12 +52,13 @@ def bond_trades_extract(spark: SparkSession, src: str, batch_size: int = 1000,
 def bond_trades_stream(spark: SparkSession, src: str) -> DataFrame:
     """Universe trades in the window, loaded by a restartable stream.
 
-    The stream reads the trade files of ``src``; a repeated call finds no
-    new files and leaves the stored rows as they are.
+    The trade table may be one file or a folder of part files; a repeated
+    call finds no new files and leaves the stored rows as they are.
     """
     out, checkpoint = stream_locations(spark, "bond_trades_stream", src, TRADE_START, TRADE_END)
-    stream_universe_trades(spark, src, _universe(spark, src), out, checkpoint,
-                           TRADE_START, TRADE_END, file_pattern="bond_trades.parquet")
+    # As a pattern, which matches this name alone, the path may also name a single file.
+    landed = source_path(src, "bond_trades").removesuffix("t") + "[t]"
+    stream_universe_trades(spark, landed, _universe(spark, src), out, checkpoint, TRADE_START, TRADE_END)
     return read_stream_output(spark, out)
 
 

@@ -11,6 +11,7 @@ designs x months x portfolios rows rather than copies of the panel.
 from __future__ import annotations
 
 import itertools
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from empirica.functions.buckets import bucket, interior_edges, pick_edges
 from empirica.operators.stats import histogram
 from empirica.plans import inputs
 from empirica.plans.market import sortable_months
+from empirica.sources.tables import write_table
 
 ALL_EXCHANGES = ("NYSE", "NASDAQ", "AMEX")
 SAMPLE_SPLIT = "1990-06-01"
@@ -115,11 +117,11 @@ def _slug(label: str) -> str:
 
 def size_premium(spark: SparkSession, src: str, n: int = 10,
                  exchanges: tuple = ALL_EXCHANGES, value_weighted: bool = True) -> DataFrame:
-    """Average monthly smallest-minus-largest size-portfolio return."""
+    """Average monthly smallest-minus-largest size-portfolio return; null over 0 months if none qualifies."""
     label = ", ".join(exchanges)
     premia = size_sort_premia(inputs.stock_months(spark, src), [(n, label, exchanges, "all")])
-    return premia.where(F.col("value_weighted") == F.lit(value_weighted)).select(
-        "size_premium", "n_months")
+    return premia.where(F.col("value_weighted") == F.lit(value_weighted)).agg(
+        F.max("size_premium").alias("size_premium"), F.coalesce(F.max("n_months"), F.lit(0)).alias("n_months"))
 
 
 def sweep_designs() -> list[tuple]:
@@ -140,4 +142,5 @@ def size_specification_sweep(spark: SparkSession, src: str) -> DataFrame:
 
 def premium_histogram(spark: SparkSession, src: str, bins: int = 20) -> DataFrame:
     """Counts of the sweep's premia in equal-width bins."""
-    return histogram(size_specification_sweep(spark, src), "size_premium", bins)
+    premia = write_table(size_specification_sweep(spark, src), f"size_premia/{uuid.uuid4().hex}")
+    return histogram(premia, "size_premium", bins)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 
@@ -38,15 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
     Read from ``spark.checkpoint.dir`` (the cluster setting) or the context's
-    checkpoint directory; when neither is set, the session's table folder
-    (``spark.sql.warehouse.dir``) is used.  A job never invents a folder of
-    its own.
+    checkpoint directory.  When neither is set, a local session uses its table
+    folder (``spark.sql.warehouse.dir``); on a cluster that is an error, as
+    executors could not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir") + "/empirica"
     return root.rstrip("/")

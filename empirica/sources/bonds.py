@@ -79,32 +79,37 @@ def extract_in_batches(trades: DataFrame, universe: DataFrame, out_path: str,
 
     Bonds are assigned to ``ceil(n / batch_size)`` batches by a hash of the
     cusip, and the table is partitioned by batch.  A job writes a group of
-    batches (all of them by default, in one scan of the trades) with
-    dynamic partition overwrite, then records them in ``_progress``.
+    batches with dynamic partition overwrite, then records them in
+    ``_progress``.  By default there are at most ten jobs, so the trades are
+    scanned ten times at most and a stop loses a tenth of the work.
 
     * A fresh run (no unfinished progress for the same settings) first
       replaces the whole table, so old rows go even if the first batch is
       empty.
     * A rerun of a batch overwrites its partition: rows are never appended
       twice.
-    * After a stop, the next call resumes with the batches not yet recorded.
+    * After a stop, the next call resumes with the batches not yet recorded,
+      if the files of ``trades`` and the bonds of ``universe`` are unchanged;
+      otherwise it starts afresh.  ``trades`` must therefore be read from files.
 
     ``max_jobs`` limits how many jobs this call runs (for incremental loads).
     Returns a small status dict.
     """
     spark = trades.sparkSession
     keys = universe.select(F.col("complete_cusip").alias("cusip_id")).distinct()
-    n_bonds = keys.count()
+    n_bonds, bonds = keys.agg(F.count("*"), F.bit_xor(F.xxhash64("cusip_id"))).first()
+    file = [F.col(f"_metadata.file_{x}").cast("string") for x in ("path", "size", "modification_time")]
+    files = trades.select(F.xxhash64(*file).alias("file")).distinct().agg(F.count("*"), F.bit_xor("file")).first()
     n_batches = max(1, -(-n_bonds // batch_size))
     signature = hashlib.sha256(json.dumps(
-        [start, end, batch_size, n_batches, n_bonds]).encode()).hexdigest()[:16]
+        [start, end, batch_size, n_batches, n_bonds, bonds, *files]).encode()).hexdigest()[:16]
     progress_path = out_path.rstrip("/") + "_progress"
     done = _finished_batches(spark, progress_path, signature)
     fresh = not done or len(done) >= n_batches
     if fresh:
         done = set()
     todo = [b for b in range(n_batches) if b not in done]
-    per_job = batches_per_job or len(todo) or 1
+    per_job = batches_per_job or -(-n_batches // 10)
     batch_of = F.pmod(F.xxhash64("cusip_id"), F.lit(n_batches)).cast("int")
     selected = universe_trades(trades, universe, start, end, broadcast_limit) \
         .withColumn("batch", batch_of)
