@@ -106,7 +106,7 @@ def distributed_loss_grad(net: Network, train: DataFrame, features: list[str], t
 
 
 def train_lbfgs(net: Network, train: DataFrame, features: list[str], n: int,
-                seed: int = 0, max_iter: int = 100, memory: int = 10, tol: float = 1e-7):
+                seed: int = 0, max_iter: int = 1000, memory: int = 10, tol: float = 1e-5):
     """Full-batch L-BFGS with backtracking line search; one job per evaluation."""
     theta = net.init(seed)
     f, g = distributed_loss_grad(net, train, features, theta, n)
@@ -125,13 +125,19 @@ def train_lbfgs(net: Network, train: DataFrame, features: list[str], n: int,
         d = -q
         if g @ d >= 0:
             d, S, Y = -g, [], []
-        step = 1.0
-        for _ in range(20):
+        # Without curvature, the gradient's length says nothing about the step.
+        step = 1.0 if S else min(1.0, 1.0 / np.abs(g).sum())
+        for _ in range(30):
             cand = theta + step * d
             fc, gc = distributed_loss_grad(net, train, features, cand, n)
             if fc <= f + 1e-4 * step * (g @ d):
                 break
             step *= 0.5
+        else:
+            if not S:
+                break  # not even the gradient improves: a minimum up to rounding
+            S, Y = [], []
+            continue
         s, yv = cand - theta, gc - g
         if yv @ s > 1e-12:
             S.append(s)
@@ -147,46 +153,48 @@ def train_lbfgs(net: Network, train: DataFrame, features: list[str], n: int,
 
 
 def train_adam_averaged(net: Network, train: DataFrame, features: list[str],
-                        seed: int = 0, rounds: int = 25, local_epochs: int = 8,
-                        batch_size: int = 200, lr: float = 0.01):
+                        seed: int = 0, max_passes: int = 1000, local_passes: int = 8,
+                        batch_size: int = 200, lr: float = 0.01, tol: float = 1e-4):
     """Adam on mini-batches inside each partition, parameters averaged per round.
 
     Each round is one Spark job: every partition starts from the current
-    parameters, runs ``local_epochs`` passes of mini-batch Adam over its own
-    rows and returns its parameters and row count; the Spark driver takes
-    the row-weighted average (local SGD with periodic averaging).  The total
-    number of passes over the data is ``rounds * local_epochs``.
+    parameters and passes ``local_passes`` times over each Arrow batch of
+    its rows; the Spark driver takes the row-weighted average (local SGD with
+    periodic averaging).  Training ends after two rounds without a loss lower
+    by the share ``tol``, or after ``max_passes``.
     """
-    theta = net.init(seed)
-    for rnd in range(rounds):
-        start = theta.copy()
-        t0 = rnd * local_epochs
-
-        def part(batches, start=start, t0=t0):
-            frames = list(batches)
-            if not frames:
-                return
-            pdf = pd.concat(frames, ignore_index=True)
-            X, y = _matrix(pdf, features)
-            n = len(y)
-            rng = np.random.default_rng(seed + 1000 * rnd + n)
-            th, m, v, step = start.copy(), np.zeros_like(start), np.zeros_like(start), 0
-            for _ in range(local_epochs):
-                order = rng.permutation(n)
-                for lo in range(0, n, batch_size):
-                    idx = order[lo:lo + batch_size]
-                    _, gsum = net.loss_grad_sums(th, X[idx], y[idx])
-                    _, pg = net.penalty(th, len(idx))
-                    grad = gsum / len(idx) + pg
-                    step += 1
-                    m = 0.9 * m + 0.1 * grad
-                    v = 0.999 * v + 0.001 * grad * grad
-                    mh, vh = m / (1 - 0.9 ** step), v / (1 - 0.999 ** step)
-                    th = th - lr * mh / (np.sqrt(vh) + 1e-8)
-            yield pd.DataFrame({"theta": [th.tolist()], "n": [n]})
-        parts = train.mapInPandas(part, "theta array<double>, n long").collect()
+    theta, best, stale = net.init(seed), np.inf, 0
+    for rnd in range(max_passes // local_passes):
+        def part(batches, start=theta, rnd=rnd):
+            th, m, v = start.copy(), np.zeros_like(start), np.zeros_like(start)
+            step, rows, loss = 0, 0, 0.0
+            for pdf in batches:
+                X, y = _matrix(pdf, features)
+                n = len(y)
+                rng = np.random.default_rng([seed, rnd, n])
+                for k in range(local_passes):
+                    order = rng.permutation(n)
+                    for lo in range(0, n, batch_size):
+                        idx = order[lo:lo + batch_size]
+                        value, gsum = net.loss_grad_sums(th, X[idx], y[idx])
+                        grad = gsum / len(idx) + net.penalty(th, len(idx))[1]
+                        step += 1
+                        m = 0.9 * m + 0.1 * grad
+                        v = 0.999 * v + 0.001 * grad * grad
+                        mh, vh = m / (1 - 0.9 ** step), v / (1 - 0.999 ** step)
+                        th = th - lr * mh / (np.sqrt(vh) + 1e-8)
+                        loss += value if k == local_passes - 1 else 0.0
+                rows += n
+            if rows:
+                yield pd.DataFrame({"theta": [th.tolist()], "n": [rows], "loss": [loss]})
+        parts = train.mapInPandas(part, "theta array<double>, n long, loss double").collect()
         total = sum(p["n"] for p in parts)
         theta = np.sum([np.asarray(p["theta"]) * p["n"] for p in parts], axis=0) / total
+        loss = sum(p["loss"] for p in parts) / total
+        stale = 0 if loss < best * (1 - tol) else stale + 1
+        best = min(best, loss)
+        if stale == 2:
+            break
     return theta
 
 

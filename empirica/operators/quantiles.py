@@ -8,19 +8,17 @@ order statistics around a quantile are then found where they lie.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from empirica.sources.tables import write_table
+from empirica.sources.tables import stage
 
 
 def value_counts(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Stored counts ``_n`` of each value per group (nulls too), in ranges ``_part`` of sorted values."""
     counts = df.groupBy(*by, value).agg(F.count("*").alias("_n"))
     ranged = counts.repartitionByRange(*by, value).withColumn("_part", F.spark_partition_id())
-    return write_table(ranged, f"value_counts/{uuid.uuid4().hex}")
+    return stage(ranged, "value_counts")
 
 
 def _between(p: float, value: str) -> Column:
@@ -30,8 +28,9 @@ def _between(p: float, value: str) -> Column:
     def at(rank: Column) -> Column:
         return F.max(F.when((F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_n")), F.col(value)))
 
-    share = F.max(place - F.floor(place))
-    return at(F.floor(place)) * (1 - share) + at(F.ceil(place)) * share
+    low, share = at(F.floor(place)), F.max(place - F.floor(place))
+    # In this form, equal neighbours give exactly their value, so ties sit on the edge.
+    return low + (at(F.ceil(place)) - low) * share
 
 
 def counted_quantiles(counts: DataFrame, by: list[str], value: str, probs: list[float],

@@ -67,12 +67,12 @@ def _solve_centered(n, means, cov, k, min_obs, intercept_name="intercept", terms
     r2 = 1 - ssr / Syy if Syy > 0 else np.nan
     est = np.concatenate([[a], b])
     se = np.sqrt(np.concatenate([[var_a], var_b]))
-    return est, se, r2
+    return est, se, r2, np.sqrt(sigma2), np.sqrt(Syy / (n - 1))
 
 
 def grouped_ols(df: DataFrame, y: str, xs: list[str], by: list[str],
                 min_obs: int = 0) -> DataFrame:
-    """OLS with intercept per group -> (by, term, estimate, std_error, t_stat, n_obs, r2).
+    """OLS with intercept per group -> (by, term, estimate, std_error, t_stat, n_obs, r2, resid_sd, y_sd).
 
     A group with fewer than ``min_obs`` rows or a singular design has no rows.
     """
@@ -82,7 +82,8 @@ def grouped_ols(df: DataFrame, y: str, xs: list[str], by: list[str],
     schema = StructType(key_fields + [
         StructField("term", StringType()), StructField("estimate", DoubleType()),
         StructField("std_error", DoubleType()), StructField("t_stat", DoubleType()),
-        StructField("n_obs", LongType()), StructField("r2", DoubleType())])
+        StructField("n_obs", LongType()), StructField("r2", DoubleType()),
+        StructField("resid_sd", DoubleType()), StructField("y_sd", DoubleType())])
     terms = ["intercept"] + list(xs)
     m = k + 1
 
@@ -98,12 +99,13 @@ def grouped_ols(df: DataFrame, y: str, xs: list[str], by: list[str],
                 res = _solve_centered(int(rec["_n"]), means, cov, k, min_obs)
                 if res is None:
                     continue
-                est, se, r2 = res
+                est, se, r2, resid_sd, y_sd = res
                 for t, e, s in zip(terms, est, se):
                     out.append({**{b: rec[b] for b in by}, "term": t, "estimate": float(e),
                                 "std_error": float(s),
                                 "t_stat": float(e / s) if s > 0 else np.nan,
-                                "n_obs": int(rec["_n"]), "r2": float(r2)})
+                                "n_obs": int(rec["_n"]), "r2": float(r2),
+                                "resid_sd": float(resid_sd), "y_sd": float(y_sd)})
             yield pd.DataFrame(out, columns=schema.fieldNames())
     return moments.mapInPandas(solve, schema)
 

@@ -1,7 +1,7 @@
 """Portfolio sorts: per-period breakpoints, bucket assignment, returns.
 
-Breakpoints are one aggregation per period (a handful of quantiles of the
-cross-section), joined back by period.  The edge table has one row per
+Breakpoints are a handful of exact quantiles per period, found without
+gathering a cross-section in one task, and joined back by period.  The edge table has one row per
 period, bounded by the calendar, so it is broadcast; the assignment is a
 column expression that counts passed edges.
 """
@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from empirica.functions.buckets import bucket, interior_edges
-from empirica.operators.stats import weighted_mean
+from empirica.operators.quantiles import exact_quantiles
 
 
 def breakpoints(df: DataFrame, by: list[str], col: str, probs,
                 universe: Column | None = None, out: str = "edges") -> DataFrame:
-    """Quantile edges of ``col`` per group, over rows where ``universe`` holds."""
-    value = F.col(col) if universe is None else F.when(universe, F.col(col))
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    return df.groupBy(*by).agg(F.percentile(value, arr).alias(out))
+    """Quantile edges of ``col`` per group, over rows where ``universe`` holds; groups without any are absent."""
+    rows = df if universe is None else df.where(universe)
+    return exact_quantiles(rows.select(*by, col), by, col, probs, out)
 
 
 def assign_buckets(df: DataFrame, edges: DataFrame, by: list[str], col: str,
@@ -40,18 +39,3 @@ def assign_buckets(df: DataFrame, edges: DataFrame, by: list[str], col: str,
     elif drop_repeats:
         joined = joined.withColumn(edges_col, F.array_distinct(edges_col))
     return joined.withColumn(out, bucket(col, edges_col, closed)).drop(edges_col)
-
-def portfolio_returns(df: DataFrame, by: list[str], ret: str = "ret_excess",
-                      weight: str = "mktcap_lag") -> DataFrame:
-    """Value-weighted and equal-weighted return and member count per group."""
-    return df.groupBy(*by).agg(
-        weighted_mean(ret, weight).alias("ret_vw"),
-        F.avg(ret).alias("ret_ew"),
-        F.count("*").alias("n_stocks"))
-
-
-def spread(df: DataFrame, by: list[str], order: str, value: str) -> DataFrame:
-    """Value at the highest ``order`` minus value at the lowest, per group."""
-    return df.groupBy(*by).agg(
-        F.min_by(value, order).alias("_low"), F.max_by(value, order).alias("_high")
-    ).select(*by, "_low", "_high", (F.col("_high") - F.col("_low")).alias("spread"))

@@ -1,9 +1,7 @@
 """Distribution statistics: quantiles, summaries, winsorising, histograms.
 
-Exact quantiles use Spark's ``percentile`` (linear interpolation between
-order statistics, the same definition as NumPy's default).  It aggregates
-partially, but keeps each group's distinct values in memory, which suits a
-monthly cross-section.  For pooled columns over a very large panel the
+Exact quantiles interpolate between order statistics, NumPy's default
+definition, and are found without gathering a group in one task.  The
 ``approx`` variants use ``percentile_approx`` with a stated rank accuracy.
 """
 
@@ -26,20 +24,6 @@ def quantile_expr(col, probs, approx_accuracy: int | None = None) -> Column:
     return F.percentile(c, arr)
 
 
-def group_quantiles(df: DataFrame, by: list[str], col: str, probs,
-                    approx_accuracy: int | None = None, out: str = "quantiles") -> DataFrame:
-    return df.groupBy(*by).agg(quantile_expr(col, probs, approx_accuracy).alias(out))
-
-
-def summary_aggs(value: str = "value", with_count: bool = True) -> list[Column]:
-    v = F.col(value)
-    q = F.percentile(v, F.array(*[F.lit(p) for p in SUMMARY_PROBS]))
-    aggs = [F.count(v).alias("n")] if with_count else []
-    aggs += [F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"), F.min(v).alias("min"),
-             q.alias("_q"), F.max(v).alias("max")]
-    return aggs
-
-
 def _unpack_summary(df: DataFrame, keys: list[str], with_count: bool) -> DataFrame:
     cols = list(keys) + (["n"] if with_count else []) + ["mean", "sd", "min"]
     return df.select(*cols, F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"),
@@ -119,9 +103,8 @@ def winsorize(df: DataFrame, cols: list[str], cut: float = 0.01,
 
 def box_stats(df: DataFrame, by: list[str], col: str) -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR and the number of outliers per group."""
-    q = df.groupBy(*by).agg(quantile_expr(col, [0.25, 0.5, 0.75]).alias("_q")).select(
-        *by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(df.select(*by, col), by, col, [0.25, 0.5, 0.75], "_q").select(
+        *by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     v = F.col(col)
     low_fence = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     high_fence = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))

@@ -16,6 +16,7 @@ from empirica.operators.sorts import assign_buckets, breakpoints
 from empirica.operators.stats import newey_west_mean, weighted_mean
 from empirica.plans import inputs
 from empirica.plans.betas import estimate_monthly_betas
+from empirica.sources.tables import stage
 
 NW_LAGS = 6
 
@@ -32,7 +33,7 @@ def lagged_beta_panel(stock_months: DataFrame, betas: DataFrame) -> DataFrame:
 
 def median_long_short(panel: DataFrame) -> DataFrame:
     """Value-weighted low and high halves around the monthly median beta."""
-    med = panel.groupBy("month").agg(F.percentile("beta", F.lit(0.5)).alias("_median"))
+    med = breakpoints(panel, ["month"], "beta", [0.5], out="_q").select("month", F.col("_q")[0].alias("_median"))
     sided = panel.join(F.broadcast(med), "month").withColumn(
         "side", F.when(F.col("beta") <= F.col("_median"), "low").otherwise("high"))
     rets = sided.groupBy("month", "side").agg(weighted_mean("ret_excess", "mktcap_lag").alias("r"))
@@ -67,7 +68,8 @@ def capm_performance(portfolios: DataFrame, factors: DataFrame) -> DataFrame:
 def _panel(spark: SparkSession, src: str) -> DataFrame:
     sm = inputs.stock_months(spark, src)
     betas = estimate_monthly_betas(sm, inputs.monthly_factors(spark, src))
-    return lagged_beta_panel(sm, betas)
+    # The sorts read the panel twice: for the breakpoints and to place the stocks.
+    return stage(lagged_beta_panel(sm, betas), "beta_panel")
 
 
 def beta_median_long_short(spark: SparkSession, src: str) -> DataFrame:
@@ -110,7 +112,8 @@ def momentum_panel(stock_months: DataFrame) -> DataFrame:
 
 def momentum_decile_returns(spark: SparkSession, src: str) -> DataFrame:
     """Monthly value-weighted returns of ten portfolios sorted on past returns."""
-    return decile_portfolios(momentum_panel(inputs.stock_months(spark, src)), by="momentum")
+    panel = momentum_panel(inputs.stock_months(spark, src)).select("month", "ret_excess", "mktcap_lag", "momentum")
+    return decile_portfolios(stage(panel, "momentum_panel"), by="momentum")
 
 
 def portfolio_capm_performance(spark: SparkSession, src: str) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from empirica.functions.dates import month_from_index, month_index
 from empirica.operators.panel import fill_span
 from empirica.operators.rolling import rolling_slope
+from empirica.operators.sorts import breakpoints
 from empirica.operators.stats import box_stats, distribution, quantile_expr
 from empirica.plans import inputs
-from empirica.sources.tables import write_table
+from empirica.sources.tables import stage, write_table
 
 MONTHLY_WINDOW, MONTHLY_MIN_OBS = 60, 48
 DAILY_WINDOW, DAILY_MIN_OBS = 60, 50
@@ -80,6 +81,18 @@ def estimate_daily_betas(stock_days: DataFrame, daily_factors: DataFrame,
         .select("permno", "month", "beta_daily")
 
 
+def estimate_every_day(stock_days: DataFrame, daily_factors: DataFrame,
+                       window: int = DAILY_WINDOW, min_obs: int = DAILY_MIN_OBS,
+                       min_stock_obs: int = MIN_STOCK_OBS) -> DataFrame:
+    """(permno, date, beta_daily) on every trading day of a stock's span with a beta, observed or not."""
+    calendar = trading_calendar(daily_factors)
+    obs = _with_enough_history(_observations(stock_days, calendar.select("date", "mkt_excess"), "date"), min_stock_obs)
+    placed = obs.join(F.broadcast(calendar.select("date", "pos")), "date").drop("date")
+    rolled = rolling_slope(fill_span(placed, "permno", "pos"), "permno", "pos", "ret_excess", "mkt_excess",
+                           window, min_obs, "beta_daily").where("beta_daily is not null")
+    return rolled.join(F.broadcast(calendar.select("date", "pos")), "pos").select("permno", "date", "beta_daily")
+
+
 def combine_betas(monthly: DataFrame, daily: DataFrame) -> DataFrame:
     """Wide table with both estimates per stock-month present in either."""
     return monthly.join(daily, ["permno", "month"], "full").select(
@@ -111,6 +124,11 @@ def daily_betas(spark: SparkSession, src: str) -> DataFrame:
     return write_table(_daily(spark, src), "beta_daily")
 
 
+def daily_beta_rolling_panel(spark: SparkSession, src: str) -> DataFrame:
+    """Rolling 60-trading-day beta of each stock on every trading day, for event windows inside a month."""
+    return estimate_every_day(inputs.stock_days(spark, src), inputs.daily_factors(spark, src))
+
+
 def beta_table(spark: SparkSession, src: str) -> DataFrame:
     """Both estimates per stock-month, stored wide (``beta``) and long (``beta_long``)."""
     wide = write_table(combine_betas(_monthly(spark, src), _daily(spark, src)), "beta")
@@ -142,8 +160,10 @@ def beta_distribution(spark: SparkSession, src: str) -> DataFrame:
 
 
 def _monthly_deciles(betas: DataFrame, approx_accuracy: int | None) -> DataFrame:
-    q = betas.groupBy("month").agg(
-        quantile_expr("beta_monthly", DECILE_PROBS, approx_accuracy).alias("q"))
+    if approx_accuracy:
+        q = betas.groupBy("month").agg(quantile_expr("beta_monthly", DECILE_PROBS, approx_accuracy).alias("q"))
+    else:
+        q = breakpoints(betas, ["month"], "beta_monthly", DECILE_PROBS, out="q")
     return q.select("month", F.posexplode("q").alias("i", "value")).select(
         "month", ((F.col("i") + 1) * 10).cast("int").alias("quantile"), "value")
 
@@ -173,9 +193,8 @@ def firm_mean_betas(betas: DataFrame, stock_months: DataFrame) -> DataFrame:
 def beta_industry_medians(spark: SparkSession, src: str) -> DataFrame:
     """Median of firms' mean beta per industry, ranked from the highest."""
     firms = firm_mean_betas(_monthly(spark, src), inputs.stock_months(spark, src))
-    per_industry = firms.groupBy("industry").agg(
-        F.percentile("beta", F.lit(0.5)).alias("median_beta"),
-        F.count("*").alias("n_stocks"))
+    per_industry = distribution(firms, ["industry"], [0.5], "beta").select(
+        "industry", F.col("_q")[0].alias("median_beta"), F.col("n").alias("n_stocks"))
     # One row per industry: ranking the small result needs no partitioning.
     rank = F.row_number().over(Window.orderBy(F.desc("median_beta"), F.asc("industry")))
     return per_industry.withColumn("rank", rank.cast("int"))
@@ -184,7 +203,7 @@ def beta_industry_medians(spark: SparkSession, src: str) -> DataFrame:
 def beta_box_stats(spark: SparkSession, src: str) -> DataFrame:
     """Box-plot statistics of firms' mean beta per industry."""
     firms = firm_mean_betas(_monthly(spark, src), inputs.stock_months(spark, src))
-    return box_stats(firms, ["industry"], "beta")
+    return box_stats(stage(firms, "firm_betas"), ["industry"], "beta")
 
 
 def beta_correlation(spark: SparkSession, src: str) -> DataFrame:

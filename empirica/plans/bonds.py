@@ -3,18 +3,18 @@
 Trades are the largest table, and one bond can hold a tenth of them.  Every
 trade aggregation therefore groups by keys that spread a hot bond (bond and
 day, or day, or quarter and bond) with map-side partial aggregation, and the
-universe filter is a semi join whose broadcast is decided by a measured key
-count.
+universe filter is a semi join on the bond's identifier.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from empirica.functions.dates import quarter_index, quarter_start_from_index, years_between
+from empirica.functions.dates import month_index, quarter_index, quarter_start_from_index, years_between
+from empirica.operators.panel import calendar_shift
 from empirica.operators.stats import describe
-from empirica.sources.bonds import extract_in_batches, screen_universe, universe_trades
+from empirica.sources.bonds import extract_in_batches, screen_universe, standing_trades, universe_trades
 from empirica.sources.schemas import BOND_TRADES
 from empirica.sources.tables import read_source, source_path, store_path, write_table
 from empirica.streaming.trades import read_stream_output, stream_locations, stream_universe_trades
@@ -143,3 +143,46 @@ def daily_to_monthly_yields(trades: DataFrame, min_trades: int = MIN_DAILY_TRADE
 def monthly_bond_yields(spark: SparkSession, src: str) -> DataFrame:
     """One volume-weighted yield per bond and month."""
     return daily_to_monthly_yields(read_source(spark, src, "bond_trades"))
+
+
+def clean_bond_trades(spark: SparkSession, src: str) -> DataFrame:
+    """Trades that stand after corrections, cancellations and reversals, stored as ``bond_trades_clean``."""
+    standing = standing_trades(read_source(spark, src, "bond_trade_reports"))
+    return write_table(standing.select("msg_id", *BOND_TRADES.fieldNames()), "bond_trades_clean")
+
+
+def day_count(date: str) -> Column:
+    """Day number in a calendar of twelve months of 30 days."""
+    return 360 * F.year(date) + 30 * F.month(date) + F.least(F.dayofmonth(date), F.lit(30))
+
+
+def month_end_prices(trades: DataFrame, min_trades: int = MIN_DAILY_TRADES) -> DataFrame:
+    """Per bond and month, the volume-weighted price ``price`` of the last day ``day`` with enough trades."""
+    volume = F.col("entrd_vol_qt")
+    daily = trades.where("cusip_id is not null and rptd_pr is not null").groupBy("cusip_id", "trd_exctn_dt").agg(
+        F.sum(volume * F.col("rptd_pr")).alias("_vp"), F.sum(volume).alias("_v"), F.count("*").alias("_n"))
+    kept = daily.where((F.col("_n") >= min_trades) & (F.col("_v") > 0))
+    return kept.groupBy("cusip_id", F.trunc("trd_exctn_dt", "month").alias("month")).agg(
+        F.max_by(F.col("_vp") / F.col("_v"), "trd_exctn_dt").alias("price"), F.max("trd_exctn_dt").alias("day"))
+
+
+def bond_returns(prices: DataFrame, universe: DataFrame) -> DataFrame:
+    """Monthly returns from prices, accrued interest and the coupons earned between two month-end days."""
+    paid = F.col("interest_frequency") > 0
+    bonds = universe.where("coupon is not null and maturity is not null").select(
+        F.col("complete_cusip").alias("cusip_id"), F.when(paid, F.col("coupon")).otherwise(0.0).alias("coupon"),
+        F.when(paid, (360 / F.col("interest_frequency")).cast("int")).alias("period"),
+        day_count("maturity").alias("end"))
+    since = F.pmod(F.col("n") - F.col("end"), F.col("period"))
+    priced = prices.join(bonds, "cusip_id").withColumn("n", day_count("day")).withColumns({
+        "accrued": F.coalesce(F.col("coupon") / 360 * since, F.lit(0.0)), "mi": month_index("month")})
+    both = calendar_shift(priced, "cusip_id", "mi", ["price", "accrued", "n"], -1, "_0")
+    paid_in = F.col("price_0") + F.col("accrued_0")
+    earned = F.col("coupon") * (F.col("n") - F.col("n_0")) / 360
+    return both.where(paid_in > 0).select(
+        "cusip_id", "month", "price", "accrued", ((F.col("price") - F.col("price_0") + earned) / paid_in).alias("ret"))
+
+
+def bond_return_panel(spark: SparkSession, src: str) -> DataFrame:
+    """Monthly return of each universe bond, coupons included."""
+    return bond_returns(month_end_prices(read_source(spark, src, "bond_trades")), _universe(spark, src))

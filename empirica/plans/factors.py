@@ -17,6 +17,7 @@ from empirica.operators.sorts import assign_buckets, breakpoints
 from empirica.operators.stats import weighted_mean
 from empirica.plans import inputs
 from empirica.plans.inputs import exchange_is
+from empirica.sources.tables import stage
 
 FACTOR_NAMES = ["smb", "hml", "rmw", "cma"]
 
@@ -40,7 +41,7 @@ def sorting_variables(stock_months: DataFrame, accounts: DataFrame) -> DataFrame
 
 def _sort_inputs(spark: SparkSession, src: str):
     sm = inputs.stock_months(spark, src)
-    return sm, sorting_variables(sm, inputs.annual_accounts(spark, src))
+    return sm, stage(sorting_variables(sm, inputs.annual_accounts(spark, src)), "sorting_variables")
 
 
 def held_returns(stock_months: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -8,17 +8,19 @@ aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from empirica.functions.dates import month_index
 from empirica.operators.panel import calendar_shift, forward_fill
 from empirica.operators.regression import grouped_ols
+from empirica.operators.sorts import assign_buckets, breakpoints
 from empirica.operators.stats import newey_west_mean
 from empirica.plans import inputs
 from empirica.plans.betas import estimate_monthly_betas
 from empirica.sources.files import ln
 from empirica.plans.value import REPORT_DELAY_MONTHS
+from empirica.sources.tables import stage
 
 CHARACTERISTICS = ["beta", "log_mktcap", "bm"]
 MIN_MONTH_OBS = 5
@@ -78,7 +80,7 @@ def fama_macbeth(spark: SparkSession, src: str) -> DataFrame:
 
 def fama_macbeth_hac(spark: SparkSession, src: str) -> DataFrame:
     """Fama-MacBeth premia with 6-lag Newey-West t-statistics beside the plain ones."""
-    est = monthly_estimates(_panel(spark, src)).cache()
+    est = stage(monthly_estimates(_panel(spark, src)), "monthly_estimates")
     plain = _summarise(est)
     nw = newey_west_mean(est, "estimate", "month", NW_LAGS, by=["term"]).select(
         "term", F.col("t_stat").alias("t_statistic_nw"))
@@ -86,3 +88,35 @@ def fama_macbeth_hac(spark: SparkSession, src: str) -> DataFrame:
         "term", F.bround("risk_premium", 3).alias("risk_premium"),
         F.bround("t_statistic", 3).alias("t_statistic"),
         F.bround("t_statistic_nw", 3).alias("t_statistic_nw"))
+
+
+def return_forecasts(panel: DataFrame, estimates: DataFrame, min_months: int = 60) -> DataFrame:
+    """Next-month return of each stock as forecast from the mean estimates of all earlier months.
+
+    A month needs ``min_months`` earlier months with estimates.  Its own
+    estimates are not used, as they rest on the return to be forecast.
+    """
+    terms = ["intercept", *CHARACTERISTICS]
+    wide = estimates.groupBy("month").agg(*[
+        F.max(F.when(F.col("term") == t, F.col("estimate"))).alias(f"_{t}") for t in terms])
+    # One row per month, bounded by the calendar.
+    past = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    means = panel.select("month").distinct().join(wide, "month", "left").select(
+        "month", F.count("_intercept").over(past).alias("_n"), *[F.avg(f"_{t}").over(past).alias(f"_{t}") for t in terms])
+    forecast = sum((F.col(f"_{c}") * F.col(c) for c in CHARACTERISTICS), F.col("_intercept"))
+    return panel.join(F.broadcast(means.where(F.col("_n") >= min_months)), "month").select(
+        "permno", "month", forecast.alias("forecast"), "ret_excess_lead")
+
+
+def forecast_deciles(forecasts: DataFrame) -> DataFrame:
+    """Mean forecast and mean realised return of ten portfolios sorted on the forecast each month."""
+    edges = breakpoints(forecasts, ["month"], "forecast", [k / 10 for k in range(1, 10)])
+    placed = assign_buckets(forecasts, edges, ["month"], "forecast", drop_repeats=False, outer_infinite=False)
+    return placed.groupBy("month", "portfolio").agg(
+        F.avg("forecast").alias("forecast"), F.avg("ret_excess_lead").alias("ret"), F.count("*").alias("n_stocks"))
+
+
+def forecast_decile_returns(spark: SparkSession, src: str) -> DataFrame:
+    """Forecast and realised next-month returns of stocks sorted on forecasts from past regressions."""
+    panel = stage(_panel(spark, src), "characteristics_panel")
+    return forecast_deciles(stage(return_forecasts(panel, monthly_estimates(panel)), "return_forecasts"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from empirica.operators.panel import dedupe
-from empirica.sources import files
+from empirica.sources import files, schemas
+from empirica.sources.landed import read_csv
 from empirica.sources.stocks import latest_annual_accounts, split_stock_months
 from empirica.sources.tables import read_source, write_table
 
@@ -35,10 +36,10 @@ def ingest_industry_returns(spark: SparkSession, src: str, start=None, end=None)
     return write_table(files.industry_table(raw, start, end), "industries_monthly")
 
 
-def macro_predictors(spark: SparkSession, src: str, start=None, end=None) -> DataFrame:
+def macro_predictors(spark: SparkSession, src: str, start=None, end=None, lagged_price: bool = False) -> DataFrame:
     """Macro file -> stored ``macro_predictors`` (thirteen monthly predictors)."""
     raw = read_source(spark, src, "macro_file")
-    return write_table(files.macro_predictor_table(raw, start, end), "macro_predictors")
+    return write_table(files.macro_predictor_table(raw, start, end, lagged_price), "macro_predictors")
 
 
 def index_rebase(spark: SparkSession, src: str) -> DataFrame:
@@ -61,3 +62,33 @@ def clean_accounts(spark: SparkSession, src: str) -> DataFrame:
     """One report per firm and calendar year (latest datadate), stored."""
     raw = read_source(spark, src, "accounts")
     return write_table(latest_annual_accounts(raw), "accounts_annual")
+
+
+# Stored table: the landed file it comes from, and how it is made.
+REFRESHED = {
+    "factors_monthly": ("factor_file_monthly", files.monthly_factor_table),
+    "factors_daily": ("factor_file_daily", files.daily_factor_table),
+    "factors_q": ("q_factor_file", files.q_factor_table),
+    "industries_monthly": ("industry_file", files.industry_table),
+    "macro_predictors": ("macro_file", files.macro_predictor_table),
+    "index_rebased": ("macro_file", lambda raw: files.rebase_index(files.index_levels(raw))),
+}
+
+
+def refresh_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all factor and macro tables from CSV folders, one per source file, and report on each.
+
+    Every file has a header.  A rerun replaces the tables.  The report holds
+    the rows, nulls and first and last date of each stored table.
+    """
+    report = None
+    for name, (source, make) in REFRESHED.items():
+        raw = read_csv(spark, f"{folder.rstrip('/')}/{source}", schemas.SOURCES[source])
+        table = write_table(make(raw), name)
+        date = "date" if "date" in table.columns else "month"
+        nulls = sum(F.col(c).isNull().cast("long") for c in table.columns)
+        row = table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"),
+                        F.coalesce(F.sum(nulls), F.lit(0)).alias("n_nulls"),
+                        F.min(date).alias("first_date"), F.max(date).alias("last_date"))
+        report = row if report is None else report.unionByName(row)
+    return report

@@ -6,13 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from empirica.functions.buckets import probabilities
 from empirica.functions.dates import month_from_index, month_index
 from empirica.operators.panel import fill_span, normalise_exchange
 from empirica.operators.sorts import assign_buckets, breakpoints
-from empirica.operators.stats import describe, quantile_expr, summary_aggs, weighted_mean
+from empirica.operators.stats import SUMMARY_PROBS, describe, distribution, weighted_mean, winsorize
 from empirica.plans import inputs
 from empirica.plans.inputs import exchange_is
-from empirica.functions.buckets import probabilities
+from empirica.sources.stocks import distinct_stock_months
+from empirica.sources.tables import read_source
 
 CONCENTRATION_LEVELS = [("top01", 0.99), ("top05", 0.95), ("top10", 0.90), ("top25", 0.75)]
 
@@ -21,7 +23,7 @@ def concentration(panel: DataFrame, time: str = "month", value: str = "mktcap")
     """Share of the period total held by rows at or above each top quantile."""
     rows = panel.where(F.col(value).isNotNull()).select(time, value)
     probs = [p for _, p in CONCENTRATION_LEVELS]
-    q = rows.groupBy(time).agg(quantile_expr(value, probs).alias("_q"))
+    q = breakpoints(rows, [time], value, probs, out="_q")
     joined = rows.join(F.broadcast(q), time)
     v = F.col(value)
     aggs = [F.try_divide(F.sum(F.when(v >= F.col("_q")[i], v)), F.sum(v)).alias(name)
@@ -47,18 +49,15 @@ def exchange_market_share(spark: SparkSession, src: str) -> DataFrame:
 
 def size_summary_by_exchange(spark: SparkSession, src: str) -> DataFrame:
     """Market value distribution in the latest month, per exchange and overall."""
-    sm = inputs.stock_months(spark, src)
-    latest = sm.agg(F.max("month").alias("month"))
-    rows = sm.join(F.broadcast(latest), "month").where(F.col("mktcap").isNotNull()).select(
-        F.coalesce(normalise_exchange("exchange"), F.lit("OTHER")).alias("exchange"),
-        F.col("mktcap").alias("value"))
-    agg = rows.rollup("exchange").agg(*summary_aggs("value"), F.grouping("exchange").alias("_g"))
-    stats = ["mean", "sd", "min", "p05", "p50", "p95", "max"]
-    out = agg.select(
-        F.when(F.col("_g") == 1, F.lit("Overall")).otherwise(F.col("exchange")).alias("exchange"),
-        "n", "mean", "sd", "min", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p95"), "max")
-    return out.select("exchange", "n", *[F.bround(c, 0).alias(c) for c in stats])
+    raw = read_source(spark, src, "stock_months")
+    latest = raw.agg(F.max("month")).first()[0]
+    rows = distinct_stock_months(raw.where(F.col("month") == F.lit(latest))).where("mktcap is not null")
+    exchange = F.coalesce(normalise_exchange("exchange"), F.lit("OTHER"))
+    both = rows.select(F.explode(F.array(exchange, F.lit("Overall"))).alias("exchange"), F.col("mktcap").alias("value"))
+    found = distribution(both, ["exchange"], SUMMARY_PROBS)
+    stats = {"mean": "mean", "sd": "sd", "min": "min", "p05": F.col("_q")[0], "p50": F.col("_q")[1],
+             "p95": F.col("_q")[2], "max": "max"}
+    return found.select("exchange", "n", *[F.bround(c, 0).alias(name) for name, c in stats.items()])
 
 
 def sortable_months(panel: DataFrame) -> DataFrame:
@@ -104,7 +103,6 @@ WINSOR_ACCURACY = 100000
 
 def winsorize_approx(spark: SparkSession, src: str) -> DataFrame:
     """Monthly excess returns clipped to approximate pooled 1% and 99% quantiles."""
-    from empirica.operators.stats import winsorize
     sm = inputs.stock_months(spark, src).select("permno", "month", "ret_excess")
     clipped = winsorize(sm, ["ret_excess"], 0.01, approx_accuracy=WINSOR_ACCURACY)
     return clipped.withColumnRenamed("ret_excess", "ret_w")

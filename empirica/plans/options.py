@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from empirica.functions.normal import normal_cdf
+from empirica.operators.moments import standardized_moments
 from empirica.operators.neural import (Network, predict_frame, train_adam_averaged,
                                        train_lbfgs)
 from empirica.operators.penalized import elastic_net
@@ -79,7 +80,7 @@ def random_forest_predictions(train: DataFrame, test: DataFrame, seed: int = 0)
     assembler = VectorAssembler(inputCols=INPUTS, outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol="observed_price",
                                    numTrees=FOREST_TREES, minInstancesPerNode=min_leaf,
-                                   featureSubsetStrategy="all", maxDepth=12, maxBins=64,
+                                   featureSubsetStrategy="all", maxDepth=30, maxBins=64,
                                    subsamplingRate=1.0, bootstrap=True, seed=seed)
     model = Pipeline(stages=[assembler, forest]).fit(train)
     return model.transform(test).select("quote_id", "prediction")
@@ -132,45 +133,6 @@ def monomials(n_inputs: int, degree: int) -> list[tuple[int, ...]]:
             for c in itertools.combinations_with_replacement(range(n_inputs), d)]
 
 
-def column_moments(df: DataFrame, matrix, width: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Mean and population sd of the ``width`` columns that ``matrix`` makes
-    from each pandas batch, in one pass over ``df``.
-
-    Each partition emits its count, means and centred sums of squares per
-    column; partials are merged with the exact pairwise rule
-    M2 = sum M2_i + sum n_i (mean_i - mean)^2, so only ``width`` rows reach
-    the Spark driver however many partitions there are.
-    """
-    def partial(batches):
-        n, mu, m2 = 0, np.zeros(width), np.zeros(width)
-        for pdf in batches:
-            M = matrix(pdf)
-            k = len(M)
-            if k == 0:
-                continue
-            bm = M.mean(axis=0)
-            bm2 = ((M - bm) ** 2).sum(axis=0)
-            tot = n + k
-            delta = bm - mu
-            m2 = m2 + bm2 + delta ** 2 * n * k / tot
-            mu = mu + delta * k / tot
-            n = tot
-        if n:
-            yield pd.DataFrame({"i": np.arange(width, dtype="int32"), "n": n, "mu": mu, "m2": m2})
-    parts = df.mapInPandas(partial, "i int, n long, mu double, m2 double").cache()
-    pooled = parts.groupBy("i").agg(F.sum("n").alias("n_total"),
-                                    (F.sum(F.col("n") * F.col("mu")) / F.sum("n")).alias("mean"))
-    rows = parts.join(pooled, "i").groupBy("i").agg(
-        F.first("n_total").alias("n_total"), F.first("mean").alias("mean"),
-        F.sum(F.col("m2") + F.col("n") * (F.col("mu") - F.col("mean")) ** 2).alias("m2")) \
-        .orderBy("i").collect()
-    parts.unpersist()
-    n_rows = int(rows[0]["n_total"])
-    mean = np.array([r["mean"] for r in rows], dtype=float)
-    sd = np.sqrt(np.array([r["m2"] for r in rows], dtype=float) / n_rows)
-    return mean, sd, n_rows
-
-
 def polynomial_lasso_predictions(train: DataFrame, test: DataFrame,
                                  degree: int = POLY_DEGREE, alpha: float = POLY_ALPHA):
     terms = monomials(len(INPUTS), degree)
@@ -185,37 +147,13 @@ def polynomial_lasso_predictions(train: DataFrame, test: DataFrame,
         M[:, p] = pdf["observed_price"].to_numpy(dtype=float) if "observed_price" in pdf else 0.0
         return M
 
-    mean_all, sd_all, n = column_moments(train.select(*INPUTS, "observed_price"), raw, p + 1)
-    mean, sd, ybar = mean_all[:p], sd_all[:p], float(mean_all[p])
-    safe = np.where(sd > 1e-12 * np.maximum(1.0, np.abs(mean)), sd, np.inf)
-
-    def design(pdf):
-        return (raw(pdf)[:, :p] - mean) / safe
-
-    iu = np.triu_indices(p)
-
-    def partial(batches):
-        zz, zy = np.zeros((p, p)), np.zeros(p)
-        for pdf in batches:
-            Z = design(pdf)
-            y = pdf["observed_price"].to_numpy(dtype=float) - ybar
-            zz += Z.T @ Z
-            zy += Z.T @ y
-        vals = np.concatenate([zz[iu], zy])
-        yield pd.DataFrame({"i": np.arange(len(vals), dtype="int32"), "v": vals})
-    sums = train.select(*INPUTS, "observed_price").mapInPandas(partial, "i int, v double") \
-        .groupBy("i").agg(F.sum("v").alias("v")).toPandas().sort_values("i")
-    vals = sums["v"].to_numpy()
-    G = np.zeros((p, p))
-    G[iu] = vals[:len(iu[0])]
-    G = G + G.T - np.diag(np.diag(G))
-    c = vals[len(iu[0]):]
-    b = elastic_net(G / n, c / n, alpha, 0.0)
+    mean, scale, ybar, G, c, _ = standardized_moments(train.select(*INPUTS, "observed_price"), raw, p)
+    b = elastic_net(G, c, alpha, 0.0)
 
     def predict(batches):
         for pdf in batches:
             yield pd.DataFrame({"quote_id": pdf["quote_id"],
-                                "prediction": ybar + design(pdf) @ b})
+                                "prediction": ybar + (raw(pdf)[:, :p] - mean) / scale @ b})
     return test.select("quote_id", *INPUTS).mapInPandas(predict,
                                                         "quote_id long, prediction double")
 

@@ -15,10 +15,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from empirica.operators.moments import standardized_moments
 from empirica.operators.penalized import elastic_net, elastic_net_path, ridge, standardize
 from empirica.plans import inputs
-from empirica.sources.files import MACRO_COLUMNS
+from empirica.sources.files import MACRO_COLUMNS, macro_predictor_table
 from empirica.sources.schemas import INDUSTRIES
+from empirica.sources.tables import read_source
 
 FACTOR_COLUMNS = ["factor_ff_mkt_excess", "factor_ff_smb", "factor_ff_hml", "factor_ff_rf",
                   "factor_q_me", "factor_q_ia", "factor_q_roe", "factor_q_eg"]
@@ -116,43 +118,41 @@ def _gram(X, y):
     return X.T @ X / n, X.T @ y / n
 
 
+def _design(pdf: pd.DataFrame) -> np.ndarray:
+    return np.column_stack(_matrix(pdf))
+
+
 def elastic_net_holdout(spark: SparkSession, src: str) -> DataFrame:
     """Lasso fitted on manufacturing's early months; fitted and realised returns."""
     rows = with_feature_array(_panel(spark, src)).where(F.col("industry") == HOLDOUT_INDUSTRY)
-    cutoff = pd.Timestamp(HOLDOUT_CUTOFF).date()
+    train = rows.where(F.col("month") < F.lit(HOLDOUT_CUTOFF).cast("date"))
+    mean, scale, _, G, c, _ = standardized_moments(train, _design, len(FEATURES))
+    b = elastic_net(G, c, HOLDOUT_ALPHA, 0.0)
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        X, y = _matrix(pdf)
-        train = (pdf["month"] < cutoff).to_numpy()
-        Z, mean, sd = standardize(X[train])
-        G, c = _gram(Z, y[train])
-        b = elastic_net(G, c, HOLDOUT_ALPHA, 0.0)
-        Zall, _, _ = standardize(X, mean, sd)
-        return pd.DataFrame({"month": pdf["month"], "fitted": Zall @ b, "realized": y})
-    return rows.groupBy("industry").applyInPandas(fit, "month date, fitted double, realized double")
+    def predict(batches):
+        for pdf in batches:
+            if len(pdf):
+                X, y = _matrix(pdf)
+                yield pd.DataFrame({"month": pdf["month"], "fitted": (X - mean) / scale @ b, "realized": y})
+    return rows.mapInPandas(predict, "month date, fitted double, realized double")
 
 
 def regularization_path(spark: SparkSession, src: str) -> DataFrame:
-    """Lasso and ridge coefficients of the manufacturing model on 100 penalties."""
+    """Lasso and ridge coefficients of the manufacturing model on 100 penalties, solved in parallel."""
     rows = with_feature_array(_panel(spark, src)).where(F.col("industry") == HOLDOUT_INDUSTRY)
-    alphas = np.array(PATH_ALPHAS)
+    p = len(FEATURES)
+    _, _, _, G, c, n = standardized_moments(rows, _design, p)
 
-    def path(pdf: pd.DataFrame) -> pd.DataFrame:
-        X, y = _matrix(pdf)
-        Z, _, _ = standardize(X)
-        G, c = _gram(Z, y)
-        lasso = elastic_net_path(G, c, alphas, 1.0)
-        XtX, Xty = Z.T @ Z, Z.T @ y
-        ridge_b = np.array([ridge(XtX, Xty, a) for a in alphas])
-        p = len(FEATURES)
-        out = []
-        for model, coefs in (("lasso", lasso), ("ridge", ridge_b)):
-            out.append(pd.DataFrame({"model": model, "alpha": np.repeat(alphas, p),
-                                     "feature": np.tile(FEATURES, len(alphas)),
-                                     "coefficient": coefs.reshape(-1)}))
-        return pd.concat(out, ignore_index=True)
-    return rows.groupBy("industry").applyInPandas(
-        path, "model string, alpha double, feature string, coefficient double")
+    def solve(batches):
+        for pdf in batches:
+            alphas = pdf["alpha"].to_numpy()
+            found = {"lasso": elastic_net_path(G, c, alphas, 1.0),
+                     "ridge": np.array([ridge(n * G, n * c, a) for a in alphas])}
+            for model, coefs in found.items():
+                yield pd.DataFrame({"model": model, "alpha": np.repeat(alphas, p),
+                                    "feature": np.tile(FEATURES, len(alphas)), "coefficient": coefs.reshape(-1)})
+    penalties = spark.createDataFrame([(a,) for a in PATH_ALPHAS], "alpha double")
+    return penalties.mapInPandas(solve, "model string, alpha double, feature string, coefficient double")
 
 
 def _fold_rows(spark: SparkSession, src: str, industry: str | None) -> DataFrame:
@@ -237,3 +237,27 @@ def lasso_feature_selection(spark: SparkSession, src: str) -> DataFrame:
                              "feature": [FEATURES[i] for i in keep]})
     chosen = full.groupBy("industry").applyInPandas(refit, "industry string, feature string")
     return chosen.select("industry", F.regexp_replace("feature", PREFIXES, "").alias("feature"))
+
+
+def predictability(predictors: DataFrame, market: DataFrame) -> DataFrame:
+    """Regression of next month's market return on each predictor alone."""
+    following = market.select(F.add_months("month", -1).alias("month"), F.col("mkt_excess").alias("y"))
+    long = predictors.join(F.broadcast(following), "month").unpivot(["month", "y"], MACRO_COLUMNS, "predictor", "x")
+    sums = long.groupBy("predictor").agg(
+        F.count("*").alias("n"), (F.min("x") < F.max("x")).alias("varies"), F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_syy("y", "x").alias("syy"))
+    slope = F.try_divide("sxy", "sxx")
+    residual = F.greatest(F.col("syy") - slope * F.col("sxy"), F.lit(0.0))
+    error = F.sqrt(F.try_divide(F.try_divide(residual, F.col("n") - 2), F.col("sxx")))
+    found = {"slope": slope, "t_stat": F.try_divide(slope, error), "r2": 1 - F.try_divide(residual, F.col("syy"))}
+    usable = F.col("varies") & (F.col("n") >= 3)
+    every = predictors.sparkSession.createDataFrame([(c,) for c in MACRO_COLUMNS], "predictor string")
+    return every.join(sums, "predictor", "left").select(
+        "predictor", *[F.when(usable, value).alias(name) for name, value in found.items()],
+        F.coalesce("n", F.lit(0)).alias("n_months"))
+
+
+def market_return_predictability(spark: SparkSession, src: str) -> DataFrame:
+    """How well each macro predictor forecasts next month's market return."""
+    macro = macro_predictor_table(read_source(spark, src, "macro_file"), lagged_price=True)
+    return predictability(macro, inputs.monthly_factors(spark, src))

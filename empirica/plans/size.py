@@ -1,7 +1,7 @@
 """Size premium for one sort design and for a sweep of 48 designs.
 
 The sweep is a single plan.  Breakpoints for every (edge sample, breakpoint
-exchanges) pair come from one per-month aggregation; percentiles at k/10
+exchanges) pair come from one pass over the panel; percentiles at k/10
 also serve the 2- and 5-portfolio sorts.  Each stock-month is then expanded
 into one row per design whose sample contains it, and one partial
 aggregation produces every design's portfolio sums, so the shuffle carries
@@ -11,16 +11,16 @@ designs x months x portfolios rows rather than copies of the panel.
 from __future__ import annotations
 
 import itertools
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from empirica.functions.buckets import bucket, interior_edges, pick_edges
+from empirica.operators.sorts import breakpoints
 from empirica.operators.stats import histogram
 from empirica.plans import inputs
 from empirica.plans.market import sortable_months
-from empirica.sources.tables import write_table
+from empirica.sources.tables import stage
 
 ALL_EXCHANGES = ("NYSE", "NASDAQ", "AMEX")
 SAMPLE_SPLIT = "1990-06-01"
@@ -59,16 +59,15 @@ def size_sort_premia(panel: DataFrame, designs: list[tuple]) -> DataFrame:
     exch_sets = {d[1]: tuple(d[2]) for d in designs}
     edge_samples = {"no_finance" if d[3] == "no_finance" else "all" for d in designs}
 
-    arr = F.array(*[F.lit(p) for p in probs])
-    aggs = []
-    for es in sorted(edge_samples):
-        in_sample = _sample_member(es)
-        for label, members in exch_sets.items():
-            use = in_sample & F.col("_exch").isin(*members)
-            aggs.append(F.percentile(F.when(use, F.col("mktcap_lag")), arr)
-                        .alias(f"_e_{es}_{_slug(label)}"))
+    # One row per stock-month and set of breakpoint stocks that it belongs to.
+    sets = {f"_e_{es}_{_slug(label)}": _sample_member(es) & F.col("_exch").isin(*members)
+            for es in sorted(edge_samples) for label, members in exch_sets.items()}
+    member = rows.select("month", "mktcap_lag", F.explode(F.array_compact(F.array(
+        *[F.when(use, F.lit(name)) for name, use in sets.items()]))).alias("_set"))
+    found = breakpoints(member, ["month", "_set"], "mktcap_lag", probs)
     # One row per month, bounded by the calendar: broadcast back.
-    edges = rows.groupBy("month").agg(*aggs)
+    edges = found.groupBy("month").agg(*[F.max(F.when(F.col("_set") == name, F.col("edges"))).alias(name)
+                                         for name in sets])
     joined = rows.join(F.broadcast(edges), "month")
 
     # Each distinct (edge sample, exchanges, n) assignment is computed once,
@@ -142,5 +141,5 @@ def size_specification_sweep(spark: SparkSession, src: str) -> DataFrame:
 
 def premium_histogram(spark: SparkSession, src: str, bins: int = 20) -> DataFrame:
     """Counts of the sweep's premia in equal-width bins."""
-    premia = write_table(size_specification_sweep(spark, src), f"size_premia/{uuid.uuid4().hex}")
+    premia = stage(size_specification_sweep(spark, src), "size_premia")
     return histogram(premia, "size_premium", bins)

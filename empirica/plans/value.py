@@ -19,7 +19,7 @@ from empirica.operators.sorts import assign_buckets, breakpoints
 from empirica.operators.stats import weighted_mean
 from empirica.plans import inputs
 from empirica.plans.inputs import exchange_is
-from empirica.sources.tables import write_table
+from empirica.sources.tables import stage, write_table
 
 REPORT_DELAY_MONTHS = 6
 REPORT_MAX_AGE_MONTHS = 12
@@ -113,11 +113,11 @@ def independent_double_sort(spark: SparkSession, src: str) -> DataFrame:
 
     The time mean of the premium is stored as ``value_premium_independent``.
     """
-    monthly = independent_sort(_bm_panel(spark, src))
+    monthly = independent_sort(stage(_bm_panel(spark, src), "bm_panel"))
     return _store_with_mean(monthly, "value_premium_independent")
 
 
 def dependent_double_sort(spark: SparkSession, src: str) -> DataFrame:
     """Monthly value premium from bm quintiles formed within size quintiles."""
-    monthly = dependent_sort(_bm_panel(spark, src))
+    monthly = dependent_sort(stage(_bm_panel(spark, src), "bm_panel"))
     return _store_with_mean(monthly, "value_premium_dependent")

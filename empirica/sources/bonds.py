@@ -51,30 +51,29 @@ def screen_universe(issues: DataFrame, issuers: DataFrame) -> DataFrame:
     return passed.join(us, "issuer_id").select(*UNIVERSE_COLUMNS, "sic_code")
 
 
-def _keys_join(big: DataFrame, keys: DataFrame, on: str, broadcast_limit: int) -> DataFrame:
-    """Semi-join ``big`` to a key list: broadcast when the list is proven small.
-
-    The key count is measured first; beyond the limit the join is a
-    sort-merge semi join whose hot keys are split by adaptive skew handling.
-    """
-    n = keys.count()
-    side = F.broadcast(keys) if n <= broadcast_limit else keys
-    return big.join(side, on, "left_semi")
-
-
-def universe_trades(trades: DataFrame, universe: DataFrame, start: str, end: str,
-                    broadcast_limit: int = 5_000_000) -> DataFrame:
+def universe_trades(trades: DataFrame, universe: DataFrame, start: str, end: str) -> DataFrame:
     """Trades of universe bonds executed in [start, end], repeats kept."""
     window = trades.where(F.col("cusip_id").isNotNull() & F.col("trd_exctn_dt").between(
         F.lit(start).cast("date"), F.lit(end).cast("date")))
     keys = universe.select(F.col("complete_cusip").alias("cusip_id")).distinct()
-    return _keys_join(window, keys, "cusip_id", broadcast_limit)
+    return window.join(keys, "cusip_id", "left_semi")
+
+
+def standing_trades(reports: DataFrame) -> DataFrame:
+    """New trades and corrections that no correction, cancellation or reversal names.
+
+    Copies of a message count once.  A replaced message does not come back
+    when its correction is itself voided.
+    """
+    messages = reports.dropDuplicates(["msg_id"])
+    void = reports.where(F.col("trc_st").isin("C", "X", "Y") & F.col("orig_msg_id").isNotNull()).select(
+        F.col("orig_msg_id").alias("msg_id")).distinct()
+    return messages.where(F.col("trc_st").isin("T", "C")).join(void, "msg_id", "left_anti")
 
 
 def extract_in_batches(trades: DataFrame, universe: DataFrame, out_path: str,
                        start: str, end: str, batch_size: int = 1000,
-                       batches_per_job: int | None = None, max_jobs: int | None = None,
-                       broadcast_limit: int = 5_000_000) -> dict:
+                       batches_per_job: int | None = None, max_jobs: int | None = None) -> dict:
     """Store the universe trades under ``out_path`` in batches of bonds.
 
     Bonds are assigned to ``ceil(n / batch_size)`` batches by a hash of the
@@ -111,7 +110,7 @@ def extract_in_batches(trades: DataFrame, universe: DataFrame, out_path: str,
     todo = [b for b in range(n_batches) if b not in done]
     per_job = batches_per_job or -(-n_batches // 10)
     batch_of = F.pmod(F.xxhash64("cusip_id"), F.lit(n_batches)).cast("int")
-    selected = universe_trades(trades, universe, start, end, broadcast_limit) \
+    selected = universe_trades(trades, universe, start, end) \
         .withColumn("batch", batch_of)
     jobs = 0
     for first in range(0, max(len(todo), 1), per_job):

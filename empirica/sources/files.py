@@ -84,22 +84,24 @@ MACRO_COLUMNS = ["dp", "dy", "ep", "de", "svar", "bm", "ntis", "tbl", "lty", "lt
                  "tms", "dfy", "infl"]
 
 
-def macro_predictor_table(raw: DataFrame, start=None, end=None) -> DataFrame:
+def macro_predictor_table(raw: DataFrame, start=None, end=None, lagged_price: bool = False) -> DataFrame:
     """The thirteen monthly predictors of the macro file.
 
     ``dy`` uses the previous row's dividends in file order, taken before any
     date filter; the file has one row per month and a fixed length, so the
-    ordered window runs over a small single partition.
+    ordered window runs over a small single partition.  With ``lagged_price``
+    it is the yield of current dividends on the previous row's price.
     """
     base = raw.dropDuplicates(["yyyymm"]).select(
         "yyyymm", parse_thousands("index_level").alias("index_level"),
         "d12", "e12", "b_m", "tbl", "aaa", "baa", "lty", "ntis", "infl", "ltr", "svar")
-    prev_d12 = F.lag("d12").over(Window.orderBy("yyyymm"))
+    before = Window.orderBy("yyyymm")
+    dividend_yield = ln("d12") - ln(F.lag("index_level" if lagged_price else "d12").over(before))
     out = base.select(
         F.make_date((F.col("yyyymm") / 100).cast("int"), F.pmod("yyyymm", F.lit(100)),
                     F.lit(1)).alias("month"),
         (ln("d12") - ln("index_level")).alias("dp"),
-        (ln("d12") - ln(prev_d12)).alias("dy"),
+        dividend_yield.alias("dy"),
         (ln("e12") - ln("index_level")).alias("ep"),
         (ln("d12") - ln("e12")).alias("de"),
         "svar", F.col("b_m").alias("bm"), "ntis", "tbl", "lty", "ltr",

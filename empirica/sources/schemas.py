@@ -44,6 +44,9 @@ BOND_ISSUERS = _schema(("issuer_id", L), ("sic_code", S), ("country_domicile", S
 BOND_TRADES = _schema(("cusip_id", S), ("trd_exctn_dt", DT), ("trd_rpt_dt", DT),
                       ("rptd_pr", D), ("entrd_vol_qt", D), ("yld_pt", D))
 
+BOND_TRADE_REPORTS = _schema(("msg_id", L), ("orig_msg_id", L), ("trc_st", S), *[
+    (f.name, f.dataType) for f in BOND_TRADES.fields])
+
 OPTION_QUOTES = _schema(("quote_id", L), ("s", D), ("k", D), ("r", D), ("t", D),
                         ("sigma", D), ("observed_price", D))
 
@@ -71,6 +74,7 @@ SOURCES = {
     "bond_issues": BOND_ISSUES,
     "bond_issuers": BOND_ISSUERS,
     "bond_trades": BOND_TRADES,
+    "bond_trade_reports": BOND_TRADE_REPORTS,
     "option_quotes": OPTION_QUOTES,
     "factor_file_monthly": FACTOR_FILE_MONTHLY,
     "factor_file_daily": FACTOR_FILE_DAILY,

@@ -8,6 +8,8 @@ stored table cuts the lineage of the plan that produced it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -56,12 +58,6 @@ def write_table(df: DataFrame, name: str, store: str | None = None,
         else spark.read.parquet(path)
 
 
-def append_table(df: DataFrame, name: str, store: str | None = None) -> None:
-    """Append a batch to a stored table."""
-    df.write.mode("append").parquet(store_path(df.sparkSession, name, store))
-
-
-def read_table(spark: SparkSession, name: str, store: str | None = None,
-               schema: StructType | None = None) -> DataFrame:
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(store_path(spark, name, store))
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate result under a fresh name, for plans that read it more than once."""
+    return write_table(df, f"{name}/{uuid.uuid4().hex}")
