@@ -38,10 +38,10 @@ def copied_factors(docs: DataFrame, window: int = 13) -> DataFrame:
         for names, lengths, words in chunks(batches):
             if len(words) < window:
                 continue
-            doc = np.repeat(np.arange(len(names)), lengths)
-            first = np.repeat(lengths.cumsum() - lengths, lengths)
+            doc = np.repeat(np.arange(len(names), dtype=np.int32), lengths)
             place = (doc[window - 1:] == doc[:len(doc) - window + 1]).nonzero()[0]
-            hashes, keys, starts = window_hashes(words, window)[place], names[doc[place]], place - first[place]
+            hashes, doc = window_hashes(words, window)[place], doc[place]
+            keys, starts = names[doc], place - (lengths.cumsum() - lengths)[doc]
             if not len(place):
                 continue
             # Documents stand in the order of their ids, so the first of equal windows has the smallest.
@@ -108,6 +108,8 @@ def remove_copied_text(docs: DataFrame, window: int = 13) -> DataFrame:
 
     spans = copied_factors(docs, window).select(F.col("doc_id").alias("_id"), "starts", "ends").select(
         "_id", F.struct("starts", "ends").alias("_spans"))
+    # Otherwise a filter on the new columns would move below them and cut every text a second time.
+    cut = cut.asNondeterministic()
     # The spans are far smaller than the texts, so their side is hashed and the texts are not sorted.
     found = (docs.join(spans.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left")
              .withColumn("_cut", cut("text", "_spans.starts", "_spans.ends")))
