@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from empirica.session import ship_package
 MARKER = re.compile(r"^[^\w\n]{0,6}(\w+(?: \w+)?)[^\w\n:]{0,4}:[ \t]*")
 NO_MARKER = ""
 MARKERS = 1000  # marker words that are told apart
+LINES = 100_000  # lines decoded at once; only a single longer transcript exceeds it
 TURNS = "array<struct<role: string, content: string>>"
 
 
@@ -35,14 +36,18 @@ def line_features(lines: list[str]) -> Iterator[tuple[str, str]]:
 
 @dataclass
 class RoleModel:
-    """Log-probabilities of a hidden Markov model whose states are the first and later lines of each role."""
+    """Log-probabilities of a hidden Markov model whose states are the first and later lines of each role.
+
+    ``markers`` and ``shapes`` name the rows of the two tables; the last row is for all other values.
+    """
 
     roles: list[str]
     start: np.ndarray
     steps: np.ndarray
-    markers: dict[str, np.ndarray]
-    shapes: dict[str, np.ndarray]
-    unseen: tuple[np.ndarray, np.ndarray]
+    markers: dict[str, int]
+    shapes: dict[str, int]
+    marker_table: np.ndarray
+    shape_table: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: pd.DataFrame) -> RoleModel:
@@ -68,38 +73,60 @@ class RoleModel:
         for i, a in enumerate(states):  # a later line follows only a line of the same role
             steps[i, [j for j, b in enumerate(states) if b[0] == "I" and b[1:] != a[1:]]] = -1e6
         return cls(roles, np.log(start / start.sum()) if states else start, steps,
-                   {x: marker[:, i] for i, x in enumerate(markers[:-1])},
-                   {x: shape[:, i] for i, x in enumerate(shapes[:-1])}, (marker[:, -1], shape[:, -1]))
-
-    def states(self, lines: list[str]) -> list[int]:
-        """The most likely sequence of states, by the Viterbi algorithm."""
-        score, back = None, []
-        for marker, shape in line_features(lines):
-            seen = self.markers.get(marker, self.unseen[0]) + self.shapes.get(shape, self.unseen[1])
-            if score is None:
-                score = self.start + seen
-                continue
-            ways = score[:, None] + self.steps
-            back.append(ways.argmax(axis=0))
-            score = ways.max(axis=0) + seen
-        path = [int(score.argmax())]
-        for before in reversed(back):
-            path.append(int(before[path[-1]]))
-        return path[::-1]
-
-    def turns(self, text: str | None) -> list[dict[str, str]]:
-        """Turns of a transcript, without their speaker markers; none for a text without words."""
-        if not (text or "").strip() or not self.roles:
-            return []
-        lines, found = text.split("\n"), []
-        for line, state in zip(lines, self.states(lines), strict=True):
-            if state % 2 == 0:
-                marker = MARKER.match(line)
-                known = marker and marker[1].lower() in self.markers
-                found.append((self.roles[state // 2], [line[marker.end():] if known else line]))
-            else:
-                found[-1][1].append(line)
-        return [{"role": role, "content": "\n".join(own).strip()} for role, own in found]
+                   {x: i for i, x in enumerate(markers[:-1])}, {x: i for i, x in enumerate(shapes[:-1])},
+                   marker.T.copy(), shape.T.copy())
+
+    def states(self, texts: list[list[str]]) -> list[list[int]]:
+        """The most likely sequence of states for the lines of each text, by the Viterbi algorithm.
+
+        All texts advance together, one line at a time.
+        """
+        order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))  # texts that go on stand before those that end
+        lengths = np.array([len(texts[i]) for i in order])
+        first = lengths.cumsum() - lengths
+        found = [(self.markers.get(marker, -1), self.shapes.get(shape, -1))
+                 for i in order for marker, shape in line_features(texts[i])]
+        marker, shape = np.array(found).T
+        seen = self.marker_table[marker] + self.shape_table[shape]
+        score, back = self.start + seen[first], np.zeros(seen.shape, np.int16)
+        going = np.searchsorted(-lengths, -np.arange(lengths[0]))  # texts that have this line
+        for line in range(1, lengths[0]):
+            ways = score[:going[line], :, None] + self.steps
+            own = first[:going[line]] + line
+            back[own] = ways.argmax(axis=1)
+            score[:going[line]] = ways.max(axis=1) + seen[own]
+        path = np.zeros(len(seen), np.int64)
+        path[first + lengths - 1] = score.argmax(axis=1)
+        for line in range(lengths[0] - 1, 0, -1):
+            own = first[:going[line]] + line
+            path[own - 1] = back[own, path[own]]
+        told = {i: path[low:low + n].tolist() for i, low, n in zip(order, first, lengths, strict=True)}
+        return [told[i] for i in range(len(texts))]
+
+    def turns(self, texts: Iterable[str | None]) -> Iterator[list[dict[str, str]]]:
+        """Turns of each transcript, without their speaker markers; none for a text without words."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text.split("\n") if self.roles and (text or "").strip() else [])
+            size += len(waiting[-1])
+            if size >= LINES:
+                yield from self._cut(waiting)
+                waiting, size = [], 0
+        yield from self._cut(waiting)
+
+    def _cut(self, texts: list[list[str]]) -> Iterator[list[dict[str, str]]]:
+        full = [lines for lines in texts if lines]
+        states = iter(self.states(full) if full else [])
+        for lines in texts:
+            found: list[tuple[str, list[str]]] = []
+            for line, state in zip(lines, next(states) if lines else [], strict=True):
+                if state % 2 == 0:
+                    marker = MARKER.match(line)
+                    known = marker and marker[1].lower() in self.markers
+                    found.append((self.roles[state // 2], [line[marker.end():] if known else line]))
+                else:
+                    found[-1][1].append(line)
+            yield [{"role": role, "content": "\n".join(own).strip()} for role, own in found]
 
 
 def learn_roles(turns: DataFrame) -> RoleModel:
@@ -147,7 +174,7 @@ def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
     @F.pandas_udf(TURNS)
     def parse(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([shared.value.turns(text) for text in texts], dtype=object)
+            yield pd.Series([*shared.value.turns(texts)], dtype=object)
 
     one = F.transform("turns", lambda x: F.concat(F.lit("<|"), x["role"], F.lit("|>\n"), x["content"], F.lit("\n<|end|>\n")))
     return transcripts.withColumn("turns", parse("text")).withColumn("chat", F.array_join(one, ""))
