@@ -48,7 +48,7 @@ def bucket_pairs(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = 24, projections: int = 14,
-                           width: float = 2.0) -> DataFrame:
+                           width: float = 2.0, crowd: int = 20_000) -> DataFrame:
     """Links of every vector to others with a cosine of at least ``threshold``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; other columns are ignored.
@@ -62,6 +62,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables:
     meets in several tables counts once.  Equal vectors are handled as one, and
     links are counted where they are found, so no list of pairs is ever written.
 
+    A bucket with more than ``crowd`` different vectors is cut into parts, and
+    every two parts meet in a cell of their own.  A cell holds about twice
+    ``crowd`` vectors however large the bucket is, and all its pairs are still
+    compared: exact link counts need them.
+
     Vectors that are null, empty, zero or hold null or non-finite numbers link
     with nothing, and vectors of different lengths never link.  Equal rows are
     different vectors that link; rows without an id count as links of others and
@@ -74,25 +79,36 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables:
     classes = store(given.where("whole").groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
                     .withColumn("row", F.monotonically_increasing_id()))
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 part = batch.iloc[first:first + 1000]
                 lengths = part["embedding"].map(len).to_numpy(np.int64)
                 keys = bucket_keys(unit_vectors(part["embedding"]), lengths, tables, projections, width)
-                short = [x.tobytes() for x in keys.astype(np.uint32)]
-                for table in range(tables):
-                    yield part.assign(bucket=mix(keys[:, table] + np.uint64(table)).view(np.int64), table=table, keys=short)
+                yield part, keys, mix(keys + np.arange(tables, dtype=np.uint64)).view(np.int64)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, _, buckets in hashed(batches):
+            yield pd.DataFrame({"bucket": buckets.ravel()})
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part, keys, buckets in hashed(batches):
+            short = [x.tobytes() for x in keys.astype(np.uint32)]
+            for table in range(tables):
+                yield part.assign(bucket=buckets[:, table], table=table, keys=short)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(batches, "bucket", 10_000):
-            frame = frame[frame["bucket"].duplicated(keep=False)].reset_index(drop=True)
+        for frame in whole_groups(batches, "cell", 10_000):
+            frame = frame[frame["cell"].duplicated(keep=False)].reset_index(drop=True)
             if frame.empty:
                 continue
             rows, table, n = unit_vectors(frame["embedding"]), frame["table"].to_numpy(), frame["n"].to_numpy()
             keys = np.frombuffer(b"".join(frame["keys"]), np.uint32).reshape(-1, tables)
             links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
-            for low, high in bucket_pairs(frame["bucket"].to_numpy()):
+            own, other = frame["own"].to_numpy(), frame["other"].to_numpy()
+            for low, high in bucket_pairs(frame["cell"].to_numpy()):
+                due = (own[low] != own[high]) | (own[low] == other[low])  # pairs within a part meet in its own cell
+                low, high = low[due], high[due]
                 near = np.einsum("ij,ij->i", rows[low], rows[high]) >= threshold
                 low, high = low[near], high[near]
                 # A pair belongs to the first table in which it meets.
@@ -107,7 +123,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables:
     placed = python_stage(classes.select("row", "n", "embedding"), place,
                           f"row long, n long, embedding {classes.schema['embedding'].dataType.simpleString()}, "
                           "bucket long, table int, keys binary")
-    found = store(python_stage(placed.repartition("bucket").sortWithinPartitions("bucket"), compare,
+    crowded = store(python_stage(classes.select("embedding"), count, "bucket long").groupBy("bucket").count()
+                    .where(F.col("count") > crowd).select("bucket", F.ceil(F.col("count") / crowd).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    cells = (placed.join(crowded, "bucket", "left").withColumn("own", F.pmod(F.xxhash64("row"), parts))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+             .withColumn("cell", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
+             .drop("bucket", "parts"))
+    found = store(python_stage(cells.repartition("cell").sortWithinPartitions("cell"), compare,
                                "row long, near long, links long"))
     groups = connected_components(found.select(F.col("row").alias("a"), F.col("near").alias("b")))
     counted = found.groupBy("row").agg(F.sum("links").alias("links"))

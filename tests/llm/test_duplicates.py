@@ -117,7 +117,8 @@ def test_components_of_long_chains(spark):
     assert {x["id"]: x["component"] for x in found} == want
 
 
-def test_near_vectors_are_linked(spark):
+@pytest.mark.parametrize("crowd", [3, 20_000])
+def test_near_vectors_are_linked(spark, crowd):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((20, 32))
     rows = [(i, (centres[i % 20] + rng.standard_normal(32) * 0.08).tolist()) for i in range(200)]
@@ -125,7 +126,7 @@ def test_near_vectors_are_linked(spark):
     odd = [(400, None), (401, []), (402, [0.0] * 32), (403, [None] * 32), (404, [float("nan")] * 32),
            (405, [float("inf")] * 32), (406, rows[0][1][:16])]
     found = {x["vec_id"]: x for x in embeddings.near_duplicate_vectors(
-        spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>")).collect()}
+        spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>"), crowd=crowd).collect()}
     assert len(found) == len(rows) + len(odd)
     vectors = np.array([x for _, x in rows])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
