@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from empirica.llm.common import merge_labels, mix, python_stage, read, store, whole_groups
 from empirica.llm.components import connected_components
+from empirica.session import ship_package
 
 PAIRS = 1 << 17  # pairs of vectors compared at once
 
@@ -30,7 +31,7 @@ def bucket_keys(rows: np.ndarray, lengths: np.ndarray, tables: int, projections:
     shifts = random.uniform(0, width, tables * projections)
     lines = random.standard_normal((rows.shape[1], tables * projections))
     steps = np.floor((rows @ lines + shifts) / width).astype(np.int64).view(np.uint64)
-    keys = np.repeat(lengths.astype(np.uint64)[:, None], tables, axis=1)
+    keys = lengths.astype(np.uint64)[:, None] + (np.arange(tables, dtype=np.uint64) << np.uint64(32))
     for i in range(projections):
         keys = mix(keys * np.uint64(31) + steps[:, i::projections])
     return keys
@@ -76,26 +77,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables:
                        F.lit(False)) & F.exists("embedding", lambda x: x != 0)
     given = vectors.select(F.col("vec_id").cast("long"), "embedding", F.coalesce(whole, F.lit(False)).alias("whole"))
     # Equal vectors, whatever their number, are one row from here on.
-    classes = store(given.where("whole").groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
-                    .withColumn("row", F.monotonically_increasing_id()))
-
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
-        for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.iloc[first:first + 1000]
-                lengths = part["embedding"].map(len).to_numpy(np.int64)
-                keys = bucket_keys(unit_vectors(part["embedding"]), lengths, tables, projections, width)
-                yield part, keys, mix(keys + np.arange(tables, dtype=np.uint64)).view(np.int64)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, _, buckets in hashed(batches):
-            yield pd.DataFrame({"bucket": buckets.ravel()})
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part, keys, buckets in hashed(batches):
-            short = [x.tobytes() for x in keys.astype(np.uint32)]
-            for table in range(tables):
-                yield part.assign(bucket=buckets[:, table], table=table, keys=short)
+    distinct = given.where("whole").groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
+
+    @F.pandas_udf("array<long>")
+    def buckets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for found in batches:
+            lengths = found.map(len).to_numpy(np.int64)
+            yield pd.Series([*bucket_keys(unit_vectors(found), lengths, tables, projections, width).view(np.int64)],
+                            dtype=object)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(batches, "cell", 10_000):
@@ -103,7 +92,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables:
             if frame.empty:
                 continue
             rows, table, n = unit_vectors(frame["embedding"]), frame["table"].to_numpy(), frame["n"].to_numpy()
-            keys = np.frombuffer(b"".join(frame["keys"]), np.uint32).reshape(-1, tables)
+            keys = np.stack(frame["buckets"])
             links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
             own, other = frame["own"].to_numpy(), frame["other"].to_numpy()
             for low, high in bucket_pairs(frame["cell"].to_numpy()):
@@ -120,16 +109,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables:
             row = frame["row"].to_numpy()
             yield pd.DataFrame({"row": row[found], "near": row[labels[found]], "links": links[found]})
 
-    placed = python_stage(classes.select("row", "n", "embedding"), place,
-                          f"row long, n long, embedding {classes.schema['embedding'].dataType.simpleString()}, "
-                          "bucket long, table int, keys binary")
-    crowded = store(python_stage(classes.select("embedding"), count, "bucket long").groupBy("bucket").count()
-                    .where(F.col("count") > crowd).select("bucket", F.ceil(F.col("count") / crowd).alias("parts")))
-    parts = F.coalesce("parts", F.lit(1))
-    cells = (placed.join(crowded, "bucket", "left").withColumn("own", F.pmod(F.xxhash64("row"), parts))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-             .withColumn("cell", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
-             .drop("bucket", "parts"))
+    ship_package(vectors.sparkSession)
+    classes = store(distinct.withColumns({"row": F.monotonically_increasing_id(), "buckets": buckets("embedding")}))
+    # Only vectors that share a bucket travel to be compared; until then, a place is three numbers.
+    places = classes.select("row", F.posexplode("buckets").alias("table", "bucket"))
+    shared = places.groupBy("bucket").count().where("count > 1").select(
+        "bucket", F.ceil(F.col("count") / crowd).alias("parts"))
+    cells = (places.join(shared, "bucket").withColumn("own", F.pmod(F.xxhash64("row"), "parts"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .select("row", "table", "own", "other",
+                     F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+             .join(classes.select("row", "n", "embedding", "buckets"), "row"))
     found = store(python_stage(cells.repartition("cell").sortWithinPartitions("cell"), compare,
                                "row long, near long, links long"))
     groups = connected_components(found.select(F.col("row").alias("a"), F.col("near").alias("b")))
