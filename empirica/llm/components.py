@@ -33,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = stars.join(lows, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
         after = store(smaller.union(lows.toDF("a", "b")).distinct())
         # Finished when every id has one link, and none points at an id that points on.
-        open_links = after.join(after.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
-        if open_links.isEmpty():
+        forked = after.groupBy("a").count().where("count > 1")
+        chained = after.join(after.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
+        if forked.isEmpty() and chained.isEmpty():
             return after.select(F.col("a").alias("id"), F.col("b").alias("component"))
         links = after

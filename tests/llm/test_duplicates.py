@@ -117,6 +117,21 @@ def test_components_of_long_chains(spark):
     assert {x["id"]: x["component"] for x in found} == want
 
 
+def test_components_of_small_graphs(spark):
+    rng = random.Random(5)
+    graphs = [[(4, 1), (4, 3), (5, 3), (5, 2)]]  # after one round, id 3 has two links and no link goes on
+    for _ in range(25):
+        size = rng.randint(4, 12)
+        graphs.append([(rng.randrange(size), rng.randrange(size)) for _ in range(rng.randint(3, size))])
+    for links in graphs:
+        near = np.eye(12, dtype=bool)
+        for a, b in links:
+            near[a, b] = near[b, a] = True
+        found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+        want = [(i, int(low)) for i, low in enumerate(groups(near)) if i != low]
+        assert sorted((x["id"], x["component"]) for x in found) == want
+
+
 @pytest.mark.parametrize("crowd", [3, 20_000])
 def test_near_vectors_are_linked(spark, crowd):
     rng = np.random.default_rng(4)
