@@ -57,17 +57,37 @@ def answers(parts: int, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                pack((ends[own] - starts[own]).astype(np.int32)), pack(marks[own].astype(np.uint8)))
 
 
+def union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of what is left when overlapping or touching spans are joined."""
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    fresh = np.r_[True, starts[1:] > reach[:-1]][:len(starts)].nonzero()[0]
+    return starts[fresh], reach[np.r_[fresh[1:], len(starts)][:len(fresh)] - 1]
+
+
 def merged(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, marks: np.ndarray) -> pd.DataFrame:
-    """Union of overlapping or touching spans, one row per document."""
-    order = np.lexsort((starts, keys))
-    keys, starts, ends, marks = (x[order] for x in (keys, starts, ends, marks))
+    """Union of overlapping or touching spans, one row per document.
+
+    A mark is 0 or 1 and holds for the words of its own span only: the union is
+    cut where marked words meet others.
+    """
     names, rank = np.unique(keys, return_inverse=True)
-    reach = np.maximum.accumulate((rank << 40) + ends)
-    fresh = np.r_[True, (rank[1:] << 40) + starts[1:] > reach[:-1]].nonzero()[0]
-    last = np.r_[fresh[1:], len(keys)] - 1
-    spans = [x.astype(np.int32) for x in (starts[fresh], reach[last] - (rank[last] << 40),
-                                          np.maximum.reduceat(marks, fresh))]
-    cuts = np.searchsorted(rank[fresh], np.arange(1, len(names)))
+    first = rank << 40  # documents lie far apart on one line
+    low, high = union(first + starts, first + ends)
+    marked = np.ones(len(low), np.uint8)
+    if not marks.all():
+        on = marks > 0
+        own_low, own_high = union((first + starts)[on], (first + ends)[on])
+        # What the marked spans leave of the union begins where it begins or one of them ends.
+        rest_low, rest_high = np.sort(np.r_[low, own_high]), np.sort(np.r_[high, own_low])
+        left = rest_low < rest_high
+        low, high = np.r_[own_low, rest_low[left]], np.r_[own_high, rest_high[left]]
+        marked = (np.arange(len(low)) < len(own_low)).astype(np.uint8)
+        order = np.argsort(low)
+        low, high, marked = low[order], high[order], marked[order]
+    rank = low >> 40
+    spans = [x.astype(np.int32) for x in (low - (rank << 40), high - (rank << 40), marked)]
+    cuts = np.searchsorted(rank, np.arange(1, len(names)))
     return pd.DataFrame({"doc_id": names} | {name: np.split(x, cuts) for name, x in
                                              zip(("starts", "ends", "marks"), spans, strict=True)})
 

@@ -68,19 +68,52 @@ def extensions(cores: np.ndarray, side: np.ndarray, keys: np.ndarray) -> np.ndar
     return back
 
 
+def shared_windows(cores: np.ndarray, left: np.ndarray, right: np.ndarray,
+                   keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Which windows around each core other documents hold as a whole.
+
+    A window is a core with ``width`` more words, ``before`` of them on its left.
+    Yields ``before``, the suffixes whose window stands in two or more documents,
+    and whether one of these has a smaller key.
+    """
+    width, step = left.shape[1], np.uint64(0x9E3779B97F4A7C15)
+    ahead = [np.zeros(len(cores), np.uint64)]
+    for column in right.T:
+        ahead.append(mix(ahead[-1] * step + column))
+    behind = cores
+    for before in range(width + 1):
+        if before:
+            behind = mix(behind * step + left[:, before - 1])
+        after = width - before
+        full = np.ones(len(cores), bool)
+        for side, size in ((left, before), (right, after)):
+            if size:
+                full &= side[:, size - 1] != 0
+        own = full.nonzero()[0]
+        _, group = np.unique(mix(behind[own] * step + ahead[after][own]), return_inverse=True)
+        lowest, highest = np.full(len(own), np.iinfo(np.int64).max), np.full(len(own), np.iinfo(np.int64).min)
+        np.minimum.at(lowest, group, keys[own])
+        np.maximum.at(highest, group, keys[own])
+        shared = lowest[group] < highest[group]
+        yield before, own[shared], (keys[own] > lowest[group])[shared]
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of at least ``min_words`` words that stand in two or more documents.
 
-    Returns ``doc_id``, ``start_word``, ``n_words`` and ``in_earlier``: whether a
-    document with a smaller id holds part of the passage, so that removing such
-    passages leaves one copy.  Overlapping passages are one.
+    Returns ``doc_id``, ``start_word``, ``n_words`` and ``in_earlier``: whether all
+    words stand in passages of that length that documents with smaller ids hold.
+    Whoever removes these keeps a copy of every word in an earlier document.
+    Overlapping passages are one, but are cut where ``in_earlier`` changes, so a
+    part can be shorter than ``min_words``.
 
     Suffixes are retained only at minimiser positions.  Those that share their
     first words are sorted and compared with their neighbours, to the right and
     to the left, and extended until the texts differ.  Any passage that is long
-    enough contains a retained suffix near its start, so none is missed.  Words
-    beyond the shared core are compared by 16-bit hashes, and the best partner
-    may differ between the two sides.
+    enough contains a retained suffix near its start, so none is missed.  The best
+    partner may differ between the two sides, so every window of ``min_words``
+    around a suffix is then checked to stand in another document as a whole.
+    Words beyond the shared core are compared by 16-bit hashes.
 
     Other columns are ignored.  Null or short texts and rows without an id have
     no passages; repeated rows count as one document.
@@ -143,19 +176,24 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         cores = np.concatenate([unpack(bytes(len(x) // 7) + x, np.uint64) for x in block["cores"]])
         left, right = (np.frombuffer(b"".join(block[name]), np.uint16).reshape(-1, side) for name in ("left", "right"))
         _, group, size = np.unique(cores, return_inverse=True, return_counts=True)
-        lowest = np.full(len(size), np.iinfo(np.int64).max)
-        np.minimum.at(lowest, group, keys)
         many = (size[group] > 1).nonzero()[0]
         low, high = (extensions(cores[many], x[many], keys[many]) for x in (left, right))
-        long = (low >= 0) & (low + core + high >= min_words)
-        many, low, high = many[long], low[long], high[long]
+        many = many[(low >= 0) & (low + core + high >= min_words)]
+        # The windows of a suffix all hold its core, so the first and the last of them bound its passage.
+        reach = np.full((2, 2, len(many)), -1)  # for all and for marked passages: words before the core, words after it
+        for before, own, earlier in shared_windows(cores[many], left[many], right[many], keys[many]):
+            for bounds, found in zip(reach, (own, own[earlier]), strict=True):
+                bounds[0, found] = before
+                bounds[1, found] = np.maximum(bounds[1, found], side - before)
+        kind, found = (reach[:, 0] >= 0).nonzero()
+        many, low, high = many[found], reach[kind, 0, found], reach[kind, 1, found]
         known = [unpack(x, np.int64) for x in block["known_keys"]]
         known_starts = np.concatenate([unpack_starts(k, x) for k, x in zip(known, block["known_starts"], strict=True)])
         told = np.concatenate([unpack(x, np.int32) for x in block["known_ends"]])
         return answers(
             blocks, np.concatenate([keys[many], *known]), np.concatenate([starts[many] - low, known_starts]),
             np.concatenate([starts[many] + core + high, known_starts + told // 2]),
-            np.concatenate([keys[many] > lowest[group[many]], told % 2 == 1]).astype(np.uint8))
+            np.concatenate([kind == 1, told % 2 == 1]).astype(np.uint8))
 
     spans = find_spans(python_stage(docs, send, SENT), blocks, search)
     one = F.explode(F.arrays_zip("starts", "ends", "marks")).alias("one")

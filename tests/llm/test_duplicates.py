@@ -76,6 +76,25 @@ def test_repeated_passages_are_found(spark, texts):
     assert suffixes.repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_removing_repeated_passages_leaves_one_copy(spark, texts, parts):
+    rng = random.Random(3)
+    a, b, c = ([f"v{rng.randint(0, 10**6)}" for _ in range(60)] for _ in range(3))
+    # Documents 1 and 4 share only 40 words; 10, 11 and 12 share 33 words and 10 more on one side each.
+    made = {1: a + c[:40], 2: a + b, 3: b, 4: c, 5: c, 10: a[:10] + b[:33] + c[:10], 11: a[:10] + b[:33], 12: b[:33] + c[:10]}
+    rows = [*texts, *[(1000 + name, " ".join(words), "x") for name, words in made.items()]]
+    own, want = windows(rows, 50), set()
+    for name, text, _ in rows:
+        words = WORD.findall(text or "")
+        for i in range(len(words) - 49):
+            if min(own[tuple(words[i:i + 50])]) < name:
+                want |= {(name, j) for j in range(i, i + 50)}
+    found = suffixes.repeated_passages(spark.createDataFrame(rows, DOCS).repartition(parts)).collect()
+    assert {(x["doc_id"], x["start_word"] + j) for x in found if x["in_earlier"] for j in range(x["n_words"])} == want
+    assert sorted((x["doc_id"] - 1000, x["start_word"], x["n_words"], x["in_earlier"]) for x in found if x["doc_id"] > 1000) == [
+        (1, 0, 60, False), (2, 0, 60, True), (2, 60, 60, False), (3, 0, 60, True), (4, 0, 60, False), (5, 0, 60, True)]
+
+
 def groups(near: np.ndarray) -> np.ndarray:
     labels = np.arange(len(near))
     for _ in near:
