@@ -48,7 +48,7 @@ def bucket_pairs(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         apart += 1
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = 24, projections: int = 14,
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables: int = 40, projections: int = 14,
                            width: float = 2.0, crowd: int = 20_000) -> DataFrame:
     """Links of every vector to others with a cosine of at least ``threshold``.
 
@@ -59,7 +59,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, tables:
 
     Candidates are vectors that share a bucket in any of the ``tables``; their
     cosine is then computed exactly.  With the given numbers, a pair at cosine
-    0.95 is found with a chance of 0.98, closer pairs almost surely.  A pair that
+    0.95 is found with a chance of 0.998, closer pairs almost surely.  A pair that
     meets in several tables counts once.  Equal vectors are handled as one, and
     links are counted where they are found, so no list of pairs is ever written.
 

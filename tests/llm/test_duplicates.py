@@ -171,6 +171,18 @@ def test_near_vectors_are_linked(spark, crowd):
     assert all(found[name]["n_links"] == 0 and found[name]["kept"] for name, _ in odd)
 
 
+def test_pairs_close_to_the_threshold_are_linked(spark):
+    rng = np.random.default_rng(8)
+    one, other = rng.standard_normal((2, 2000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9501, 0.96, (2000, 1))
+    rows = enumerate(np.concatenate([one, cosine * one + np.sqrt(1 - cosine ** 2) * other]).tolist())
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame([*rows], "vec_id long, embedding array<double>"))
+    assert found.where("n_links = 1").count() >= 0.995 * 4000
+
+
 def test_items_inside_documents(spark):
     rng = random.Random(11)
     fresh = lambda n: [f"w{rng.randint(0, 10**6)}" for _ in range(n)]
