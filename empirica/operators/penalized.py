@@ -37,8 +37,8 @@ def elastic_net(G: np.ndarray, c: np.ndarray, l1: float, l2: float = 0.0,
 
     Coordinate descent (full sweeps every fifth pass, active-set sweeps in
     between) until the exact active-set solution satisfies the optimality
-    conditions; if the sweep budget runs out first, the descent iterate is
-    returned.
+    conditions; if the sweep budget runs out first, :func:`_active_set` goes on
+    from the descent iterate until they hold.
     """
     p = len(c)
     G = np.ascontiguousarray(G)
@@ -76,7 +76,46 @@ def elastic_net(G: np.ndarray, c: np.ndarray, l1: float, l2: float = 0.0,
                 return polished
             next_polish *= 2
     polished = _polish(G, c, l1, l2, b)
-    return polished if polished is not None else b
+    return polished if polished is not None else _active_set(G, c, l1, l2, b)
+
+
+def _active_set(G, c, l1, l2, b, kkt_tol: float = 1e-9):
+    """Exact minimiser from any start, by steps that never raise the objective.
+
+    On the active set the iterate moves towards the solution for its signs, but
+    only until the first coefficient reaches zero and leaves.  Once the set is
+    solved, the coordinate that most violates its condition joins.  Raises
+    ArithmeticError if the optimality conditions cannot be met.
+    """
+    H = G + l2 * np.eye(len(c))
+    tol = kkt_tol * max(1.0, np.abs(c).max())
+    b, signs = b.copy(), np.sign(b)
+    for _ in range(100 * len(c) + 1000):
+        idx = np.flatnonzero(signs)
+        grad = c - H @ b
+        rest = grad[idx] - l1 * signs[idx]
+        if np.abs(rest).max(initial=0.0) <= tol:
+            viol = np.where(signs == 0, np.abs(grad) - l1, -np.inf)
+            j = int(np.argmax(viol))
+            if viol[j] <= tol:
+                return b
+            signs[j] = np.sign(grad[j])
+            continue
+        A = H[np.ix_(idx, idx)]
+        step, length = np.linalg.lstsq(A, rest, rcond=None)[0], 1.0
+        stray = rest - A @ step
+        if np.abs(stray).max() > tol:  # collinear features: the objective falls along a line until a sign changes
+            step, length = stray, np.inf
+        room = np.full(len(idx), np.inf)
+        back = signs[idx] * step < 0
+        room[back] = -b[idx][back] / step[back]
+        length = min(length, room.min())
+        if not np.isfinite(length):
+            break
+        b[idx] += length * step
+        gone = idx[room <= length]
+        b[gone] = signs[gone] = 0.0
+    raise ArithmeticError(f"no solution meets the optimality conditions at penalties {l1:g} and {l2:g}")
 
 
 def _polish(G, c, l1, l2, b, kkt_tol: float = 1e-9, max_steps: int = 50):
@@ -225,8 +264,8 @@ def elastic_net_path(G, c, alphas, ratio: float, max_sweeps: int = 300) -> np.nd
 
     Along a path, neighbouring penalties start from each other's solution,
     so a small sweep budget per penalty suffices except where the design is
-    rank-deficient and the penalty is tiny; there the budgeted descent
-    iterate is returned.
+    rank-deficient and the penalty is tiny; there the active-set steps finish
+    the solution.
     """
     if ratio == 1.0:
         return lasso_path(G, c, alphas)

@@ -183,6 +183,20 @@ def test_elastic_net_satisfies_optimality_conditions():
     assert ridge(XtX, Xty, 2.0) == pytest.approx(np.linalg.solve(XtX + 2 * np.eye(30), Xty))
 
 
+@pytest.mark.parametrize("l2", [0.0, 5e-7])
+def test_elastic_net_is_solved_when_the_sweeps_run_out(l2):
+    from empirica.operators.penalized import standardize
+    rng = np.random.default_rng(0)
+    base = rng.standard_normal((60, 14))
+    Z, _, _ = standardize(np.c_[base, (base[:, :10, None] * base[:, None, :11]).reshape(60, -1)])  # some columns are equal
+    y = rng.standard_normal(60)
+    G, c, l1 = Z.T @ Z / 60, Z.T @ (y - y.mean()) / 60, 1e-6
+    b = elastic_net(G, c, l1, l2, max_sweeps=20)
+    gradient = c - G @ b - l2 * b
+    assert np.abs(gradient - l1 * np.sign(b))[b != 0].max() < 1e-8
+    assert np.abs(gradient).max() < l1 + 1e-8
+
+
 def test_lasso_path_is_exact_when_features_outnumber_rows():
     from empirica.operators.penalized import elastic_net, lasso_path, standardize
     rng = np.random.default_rng(3)
