@@ -1,11 +1,9 @@
-"""Removal of passages that an earlier document already holds, by relative Lempel-Ziv parsing.
-
-Every document is parsed against all documents with smaller ids, the reference.
-A factor is the longest stretch that can be copied from the reference.  The
-reference is indexed in blocks by the hash of its windows of ``window`` words,
-each with the smallest id that holds it, so a factor goes on for as long as the
-next window is indexed too.  Windows across the end of a factor are looked up
-like all others: a copied window may begin in one factor and end in the next.
+"""Removal of passages that an earlier document already holds, by an index of word windows.
+
+Every run of ``window`` words is looked up by its hash in an index of the whole
+corpus, which is cut into blocks by hash and knows the smallest id that holds
+each window.  Windows that a document with a smaller id holds are copied, and
+those that overlap or touch are one span, whichever documents they come from.
 """
 
 from __future__ import annotations
@@ -24,7 +22,7 @@ from empirica.session import ship_package
 SENT = "block int, hashes binary, keys binary, starts binary, known_keys binary, known_starts binary"
 
 
-def copied_factors(docs: DataFrame, window: int = 13) -> DataFrame:
+def copied_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     """Word spans of each document that are copied from documents with smaller ids.
 
     Returns ``doc_id`` and the arrays ``starts`` and ``ends``, for documents with
@@ -106,7 +104,7 @@ def remove_copied_text(docs: DataFrame, window: int = 13) -> DataFrame:
                 rows.append((text[:places[0]] + "".join(kept), n, int(sum(highs) - sum(lows))))
             yield pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    spans = copied_factors(docs, window).select(F.col("doc_id").alias("_id"), "starts", "ends").select(
+    spans = copied_spans(docs, window).select(F.col("doc_id").alias("_id"), "starts", "ends").select(
         "_id", F.struct("starts", "ends").alias("_spans"))
     # Otherwise a filter on the new columns would move below them and cut every text a second time.
     cut = cut.asNondeterministic()
