@@ -69,10 +69,12 @@ class RoleModel:
         marker, shape = table("marker", markers), table("shape", shapes)
         steps = table("step", states) if states else np.zeros((0, 0))
         first = counts[(counts["kind"] == "step") & (counts["state"] == "")].set_index("value")["n"]
-        start = np.array([first.get(x, 0) + (0.5 if x[0] == "B" else 1e-6) for x in states], float)
+        start = np.array([first.get(x, 0) + 0.5 for x in states if x[0] == "B"], float)
         for i, a in enumerate(states):  # a later line follows only a line of the same role
             steps[i, [j for j, b in enumerate(states) if b[0] == "I" and b[1:] != a[1:]]] = -1e6
-        return cls(roles, np.log(start / start.sum()) if states else start, steps,
+        opening = np.full(len(states), -1e6)  # no transcript begins with a later line
+        opening[::2] = np.log(start / start.sum()) if states else start
+        return cls(roles, opening, steps,
                    {x: i for i, x in enumerate(markers[:-1])}, {x: i for i, x in enumerate(shapes[:-1])},
                    marker.T.copy(), shape.T.copy())
 

@@ -23,7 +23,7 @@ PART = 200_000
 def letters_only(text: str | None) -> str:
     """Lower-case words between single spaces; empty when there is no letter."""
     text = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    return f" {text} " if text else ""
+    return f" {text} " if any(map(str.isalpha, text)) else ""  # fractions and the like are no letters
 
 
 def gram_hashes(text: str, sizes: tuple[int, ...]) -> np.ndarray:

@@ -25,7 +25,7 @@ def text_features(text: str | None) -> list[float]:
     if not words:
         return [0.0] * len(FEATURES)
     codes = np.bincount(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8), minlength=256)
-    visible = codes[33:].sum()
+    visible = max(codes[33:].sum(), 1)  # control characters alone have no shares
     upper, digits, plain = codes[65:91].sum(), codes[48:58].sum(), codes[[33, 39, 44, 46, 58, 59, 63]].sum()
     symbols = codes[33:48].sum() + codes[58:65].sum() + codes[91:97].sum() + codes[123:127].sum() - plain
     used, lines = Counter(words), [line for line in text.split("\n") if line.strip()]
