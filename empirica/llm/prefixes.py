@@ -271,9 +271,12 @@ def prefix_trie(conversations: DataFrame, shard_nodes: int = 1_000_000) -> DataF
     digests = python_stage(members.select("key", "ends"), _digests, "key binary, ends_sha256 string")
     merged = merged.drop("ends_sha256").join(digests, "key", "left").fillna(NO_ENDS, ["ends_sha256"])
     # Nodes that were open at the end of their shard have children elsewhere, which look up their names.
-    names = merged.select(F.col("key").alias("parent"), F.col("conv_id").alias("name"))
+    # A parent can have very many of them: they are spread over copies of the few names.
+    names = merged.select(F.col("key").alias("parent"), F.col("conv_id").alias("name"),
+                          F.explode(F.sequence(F.lit(0), F.lit(63))).alias("copy"))
     closed = nodes.where("not open")
-    searched = closed.where("parent_conv_id is null").unionByName(merged.select(closed.columns)).join(names, "parent", "left")
+    searched = (closed.where("parent_conv_id is null").unionByName(merged.select(closed.columns))
+                .withColumn("copy", F.pmod(F.xxhash64("key"), F.lit(64)).cast("int")).join(names, ["parent", "copy"], "left"))
     columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved", "ends_sha256"]
     return (closed.where("parent_conv_id is not null").select(columns)
             .union(searched.withColumn("parent_conv_id", F.col("name")).select(columns))
