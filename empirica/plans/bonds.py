@@ -16,9 +16,8 @@ from empirica.operators.panel import calendar_shift
 from empirica.operators.stats import describe
 from empirica.sources.bonds import extract_in_batches, screen_universe, standing_trades, universe_trades
 from empirica.sources.schemas import BOND_TRADES
-from empirica.sources.tables import read_source, source_path, store_path, write_table
+from empirica.sources.tables import read_source, read_table, source_path, write_table
 from empirica.streaming.trades import read_stream_output, stream_locations, stream_universe_trades
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 TRADE_START, TRADE_END = "2014-01-01", "2016-11-30"
 MIN_DAILY_TRADES = 5
@@ -42,11 +41,9 @@ def bond_universe(spark: SparkSession, src: str) -> DataFrame:
 def bond_trades_extract(spark: SparkSession, src: str, batch_size: int = 1000,
                         batches_per_job: int | None = None) -> DataFrame:
     """Universe trades in the window, stored in bond batches, restartable."""
-    out = store_path(spark, "bond_trades")
-    extract_in_batches(read_source(spark, src, "bond_trades"), _universe(spark, src), out,
+    extract_in_batches(read_source(spark, src, "bond_trades"), _universe(spark, src), "bond_trades",
                        TRADE_START, TRADE_END, batch_size, batches_per_job)
-    schema = StructType(BOND_TRADES.fields + [StructField("batch", IntegerType())])
-    return spark.read.schema(schema).parquet(out).drop("batch")
+    return read_table(spark, "bond_trades")
 
 
 def bond_trades_stream(spark: SparkSession, src: str) -> DataFrame:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from empirica.sources.tables import (delete_folders, finished_folders, publish_version, store_path, table_versions,
+                                     write_folder)
 
 # Plain senior US corporate bonds: the screen's value lists.
 ALLOWED_BOND_TYPES = ("CDEB", "CMTN", "CMTZ", "CZ", "USBN")
@@ -44,10 +48,10 @@ UNIVERSE_COLUMNS = ["complete_cusip", "issue_id", "issuer_id", "maturity", "offe
 
 
 def screen_universe(issues: DataFrame, issuers: DataFrame) -> DataFrame:
-    """Screened issues of US issuers with their industry code."""
-    passed = issues.where(bond_screen()).select(*UNIVERSE_COLUMNS)
+    """Screened issues of US issuers with their industry code; repeated rows count once."""
+    passed = issues.where(bond_screen()).select(*UNIVERSE_COLUMNS).distinct()
     us = issuers.where(F.col("country_domicile") == ISSUER_COUNTRY).select("issuer_id",
-                                                                             "sic_code")
+                                                                             "sic_code").distinct()
     return passed.join(us, "issuer_id").select(*UNIVERSE_COLUMNS, "sic_code")
 
 
@@ -71,27 +75,26 @@ def standing_trades(reports: DataFrame) -> DataFrame:
     return messages.where(F.col("trc_st").isin("T", "C")).join(void, "msg_id", "left_anti")
 
 
-def extract_in_batches(trades: DataFrame, universe: DataFrame, out_path: str,
-                       start: str, end: str, batch_size: int = 1000,
-                       batches_per_job: int | None = None, max_jobs: int | None = None) -> dict:
-    """Store the universe trades under ``out_path`` in batches of bonds.
+def extract_in_batches(trades: DataFrame, universe: DataFrame, name: str, start: str, end: str,
+                       batch_size: int = 1000, batches_per_job: int | None = None, max_jobs: int | None = None,
+                       store: str | None = None) -> dict:
+    """Store the universe trades as table ``name`` in batches of bonds.
 
     Bonds are assigned to ``ceil(n / batch_size)`` batches by a hash of the
-    cusip, and the table is partitioned by batch.  A job writes a group of
-    batches with dynamic partition overwrite, then records them in
-    ``_progress``.  By default there are at most ten jobs, so the trades are
-    scanned ten times at most and a stop loses a tenth of the work.
-
-    * A fresh run (no unfinished progress for the same settings) first
-      replaces the whole table, so old rows go even if the first batch is
-      empty.
-    * A rerun of a batch overwrites its partition: rows are never appended
-      twice.
-    * After a stop, the next call resumes with the batches not yet recorded,
-      if the files of ``trades`` and the bonds of ``universe`` are unchanged;
-      otherwise it starts afresh.  ``trades`` must therefore be read from files.
-
-    ``max_jobs`` limits how many jobs this call runs (for incremental loads).
+    cusip.  One pass over the trades picks those of the universe and splits them
+    by batch.  Groups of batches are then stored one after the other, each sorted
+    by bond and day, and become the table's current version together.  By default
+    there are at most ten groups.
+
+    * Readers see the earlier version until the last batch is stored, and then
+      only the new rows, even if there are none.
+    * After a stop, the next call goes on with what is not stored yet, if the files
+      of ``trades`` and the bonds of ``universe`` are unchanged; otherwise it starts
+      afresh.  ``trades`` must therefore be read from files.
+    * Each attempt writes to a folder of its own, and only finished folders
+      count, so no row is stored twice.
+
+    ``max_jobs`` limits how many groups this call stores (for incremental loads).
     Returns a small status dict.
     """
     spark = trades.sparkSession
@@ -100,42 +103,33 @@ def extract_in_batches(trades: DataFrame, universe: DataFrame, out_path: str,
     file = [F.col(f"_metadata.file_{x}").cast("string") for x in ("path", "size", "modification_time")]
     files = trades.select(F.xxhash64(*file).alias("file")).distinct().agg(F.count("*"), F.bit_xor("file")).first()
     n_batches = max(1, -(-n_bonds // batch_size))
-    signature = hashlib.sha256(json.dumps(
-        [start, end, batch_size, n_batches, n_bonds, bonds, *files]).encode()).hexdigest()[:16]
-    progress_path = out_path.rstrip("/") + "_progress"
-    done = _finished_batches(spark, progress_path, signature)
-    fresh = not done or len(done) >= n_batches
-    if fresh:
-        done = set()
-    todo = [b for b in range(n_batches) if b not in done]
     per_job = batches_per_job or -(-n_batches // 10)
-    batch_of = F.pmod(F.xxhash64("cusip_id"), F.lit(n_batches)).cast("int")
-    selected = universe_trades(trades, universe, start, end) \
-        .withColumn("batch", batch_of)
+    signature = hashlib.sha256(json.dumps(
+        [start, end, n_batches, per_job, n_bonds, bonds, *files, *table_versions(spark, name, store)[-1:]]).encode()).hexdigest()[:16]
+    work = f"{store_path(spark, name, store)}/{signature}"
+
+    split = finished_folders(spark, f"{work}/split")
+    if not split:
+        batch = F.pmod(F.xxhash64("cusip_id"), F.lit(n_batches)).cast("int")
+        write_folder(universe_trades(trades, universe, start, end).withColumn("batch", batch),
+                     f"{work}/split/{uuid.uuid4().hex}", ["batch"])
+        split = finished_folders(spark, f"{work}/split")
+    selected = spark.read.schema(StructType([*trades.schema.fields, StructField("batch", IntegerType())])).parquet(
+        f"{work}/split/{split[0]}")
+
+    groups = range(0, n_batches, per_job)
+    done = {first: found[0] for first in groups if (found := finished_folders(spark, f"{work}/from-{first}"))}
     jobs = 0
-    for first in range(0, max(len(todo), 1), per_job):
-        if max_jobs is not None and jobs >= max_jobs:
-            break
-        group = todo[first:first + per_job]
-        part = selected.where(F.col("batch").isin(*group)) if group else selected.where(F.lit(False))
-        writer = part.sortWithinPartitions("batch").write.partitionBy("batch")
-        if fresh and jobs == 0:
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(out_path)
-            spark.createDataFrame([], "signature string, batch int").write.mode(
-                "overwrite").parquet(progress_path)
-        else:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out_path)
-        spark.createDataFrame([(signature, b) for b in group], "signature string, batch int") \
-            .write.mode("append").parquet(progress_path)
-        done.update(group)
+    for first in groups:
+        if first in done or (max_jobs is not None and jobs >= max_jobs):
+            continue
+        part = selected.where(F.col("batch").between(first, first + per_job - 1)).drop("batch")
+        done[first] = uuid.uuid4().hex
+        write_folder(part.repartitionByRange("cusip_id", "trd_exctn_dt").sortWithinPartitions("cusip_id", "trd_exctn_dt"),
+                     f"{work}/from-{first}/{done[first]}")
         jobs += 1
-    return {"batches": n_batches, "finished": len(done), "jobs": jobs, "signature": signature}
-
-
-def _finished_batches(spark: SparkSession, path: str, signature: str) -> set[int]:
-    try:
-        rows = spark.read.schema("signature string, batch int").parquet(path) \
-            .where(F.col("signature") == signature).select("batch").distinct().collect()
-    except AnalysisException:
-        return set()
-    return {r[0] for r in rows}
+    if len(done) == len(groups):
+        publish_version(spark, name, [f"{signature}/from-{first}/{done[first]}" for first in groups], store)
+        delete_folders(spark, [f"{work}/split/{split[0]}"])
+    return {"batches": n_batches, "finished": sum(min(per_job, n_batches - first) for first in done), "jobs": jobs,
+            "signature": signature}

@@ -12,7 +12,8 @@ from empirica.operators.quantiles import exact_quantiles
 from empirica.operators.stats import describe
 from empirica.plans import beta_portfolios, bonds
 from empirica.session import checkpoint_root
-from empirica.sources.bonds import extract_in_batches, universe_trades
+from empirica.sources import tables
+from empirica.sources.bonds import extract_in_batches, screen_universe, universe_trades
 
 
 def test_quantiles_equal_percentile(spark):
@@ -63,18 +64,56 @@ def test_stream_reads_a_file_and_a_folder(spark, sf001, tmp_path):
 
 
 def test_extract_resumes_without_loss(spark, sf001, tmp_path):
-    folder, out = trades(spark, sf001, tmp_path, 2), f"{tmp_path}/extract"
+    folder, out = trades(spark, sf001, tmp_path, 2), {"name": "extract", "store": f"{tmp_path}/tables"}
     universe, span = bonds._universe(spark, folder), (bonds.TRADE_START, bonds.TRADE_END)
     read = lambda: spark.read.parquet(f"{folder}/bond_trades.parquet")
-    part = extract_in_batches(read(), universe, out, *span, batch_size=20, max_jobs=1)
-    assert 0 < part["finished"] < part["batches"]
-    rest = extract_in_batches(read(), universe, out, *span, batch_size=20)
-    assert rest["jobs"] < 10 and spark.read.parquet(out).count() == universe_trades(read(), universe, *span).count()
-    extract_in_batches(read(), universe, out, *span, batch_size=20, max_jobs=1)
-    spark.read.parquet(f"{sf001}/bond_trades.parquet").limit(2000).write.mode("append").parquet(
+    stored = lambda: tables.read_table(spark, **out)
+    wanted = lambda: universe_trades(read(), universe, *span)
+    load = lambda **limits: extract_in_batches(read(), universe, start=span[0], end=span[1], batch_size=20, **limits, **out)
+    part = load(max_jobs=1)
+    assert 0 < part["finished"] < part["batches"] and not tables.table_versions(spark, **out)
+    rest = load()
+    assert rest["jobs"] < 10 and rest["finished"] == rest["batches"] and rest["signature"] == part["signature"]
+    assert stored().columns == read().columns
+    assert stored().exceptAll(wanted()).isEmpty() and wanted().exceptAll(stored()).isEmpty()
+    first = stored()
+    load(max_jobs=1)
+    spark.createDataFrame(wanted().limit(50).collect(), read().schema).write.mode("append").parquet(
         f"{folder}/bond_trades.parquet")
-    extract_in_batches(read(), universe, out, *span, batch_size=20)
-    assert spark.read.parquet(out).count() == universe_trades(read(), universe, *span).count()
+    load()
+    assert stored().count() == wanted().count() > first.count()
+    extract_in_batches(read(), universe.where("false"), start=span[0], end=span[1], **out)
+    assert stored().count() == 0 < first.count()
+
+
+def test_tables_keep_their_versions(spark, tmp_path):
+    at = {"name": "numbers", "store": str(tmp_path)}
+    with pytest.raises(ValueError, match="numbers"):
+        tables.read_table(spark, **at)
+    first = tables.write_table(spark.range(3), **at)
+    second = tables.write_table(spark.range(7).withColumn("k", F.col("id") % 2), partition_by=["k"], **at)
+    assert (first.count(), second.count(), tables.read_table(spark, **at).count()) == (3, 7, 7)
+    assert tables.read_table(spark, version=1, **at).count() == 3
+    # A write that stops before its end is no version.
+    with pytest.raises(Exception):
+        tables.write_table(spark.range(9).select(F.raise_error(F.lit("stop")).alias("id")), **at)
+    assert tables.table_versions(spark, **at) == [1, 2] and tables.read_table(spark, **at).count() == 7
+    assert tables.delete_old_versions(spark, **at) == 1 and tables.read_table(spark, **at).count() == 7
+    foreign = spark.range(2)
+    foreign.write.parquet(f"{tmp_path}/numbers/foreign")
+    assert tables.delete_folders(spark, [f"{tmp_path}/numbers/foreign"]) == 0
+
+
+def test_stages_are_deleted_on_demand(spark):
+    kept = tables.stage(spark.range(4), "four")
+    assert kept.count() == 4 and tables.delete_stages(spark) > 0
+    assert not any(path.startswith(f"{checkpoint_root(spark)}/stages/") for path in tables._WRITTEN)
+
+
+def test_repeated_issues_are_one_bond(spark, sf001):
+    issues, issuers = (spark.read.parquet(f"{sf001}/{x}.parquet") for x in ("bond_issues", "bond_issuers"))
+    want = screen_universe(issues, issuers).count()
+    assert screen_universe(issues.union(issues), issuers.union(issuers)).count() == want > 0
 
 
 def test_a_cluster_needs_a_shared_folder():
