@@ -38,17 +38,6 @@ def month_from_index(index) -> Column:
                        F.lit(1))
 
 
-def quarter_index(date) -> Column:
-    d = _col(date)
-    return F.year(d) * 4 + F.quarter(d) - 1
-
-
-def quarter_start_from_index(index) -> Column:
-    i = _col(index)
-    return F.make_date(F.floor(i / 4).cast("int"), (F.pmod(i, F.lit(4)) * 3 + 1).cast("int"),
-                       F.lit(1))
-
-
 def years_between(later, earlier) -> Column:
     """Day difference divided by 365."""
     return F.datediff(_col(later), _col(earlier)) / 365.0

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from empirica.functions.dates import month_index, quarter_index, quarter_start_from_index, years_between
+from empirica.functions.dates import month_index, parse_yyyymmdd, years_between
+from empirica.operators.intervals import count_covering, join_covering
 from empirica.operators.panel import calendar_shift
 from empirica.operators.stats import describe
 from empirica.sources.bonds import extract_in_batches, screen_universe, standing_trades, universe_trades
@@ -62,33 +63,15 @@ def bond_trades_stream(spark: SparkSession, src: str) -> DataFrame:
 def outstanding_counts(universe: DataFrame, start: str, end: str) -> DataFrame:
     """Bonds alive at each quarter end inside [start, end] (each bond once).
 
-    Each bond expands only over the quarter ends it is alive at, clipped to
-    the window, so there is no bond x calendar product; quarters without
-    bonds get 0 from a right join to the (parameter-sized) calendar.
+    A quarter without bonds has count 0.
     """
-    spark = universe.sparkSession
-    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
-    q_first = quarter_index(s) + F.when(
-        F.last_day(F.add_months(F.trunc(s, "quarter"), 2)) < s, 1).otherwise(0)
-    q_last = quarter_index(e) - F.when(
-        F.last_day(F.add_months(F.trunc(e, "quarter"), 2)) > e, 1).otherwise(0)
-    bounds = spark.range(1).select(q_first.alias("a"), q_last.alias("b")).first()
-    calendar = spark.range(bounds["a"], bounds["b"] + 1).select(F.col("id").alias("q"))
-    alive = universe.where(F.col("offering_date").isNotNull() & F.col("maturity").isNotNull()) \
-        .select("complete_cusip", "offering_date", "maturity").dropDuplicates(["complete_cusip"])
-    q_end = lambda q: F.last_day(F.add_months(quarter_start_from_index(q), 2))
-    lo = F.greatest(quarter_index("offering_date") + F.when(
-        q_end(quarter_index("offering_date")) < F.col("offering_date"), 1).otherwise(0),
-        F.lit(bounds["a"]))
-    hi = F.least(quarter_index("maturity") - F.when(
-        q_end(quarter_index("maturity")) > F.col("maturity"), 1).otherwise(0),
-        F.lit(bounds["b"]))
-    spans = alive.select(F.explode(F.when(lo <= hi, F.sequence(lo.cast("long"), hi.cast("long")))
-                                   .otherwise(F.array().cast("array<long>"))).alias("q"))
-    counts = spans.groupBy("q").agg(F.count("*").alias("count"))
-    return calendar.join(counts, "q", "left").select(
-        quarter_start_from_index("q").alias("date"), F.lit("Outstanding").alias("type"),
-        F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    quarters = universe.sparkSession.range(1).select(F.explode(F.sequence(
+        F.trunc(first, "quarter").cast("date"), last, F.expr("interval 3 months"))).alias("date"))
+    ends = quarters.withColumn("day", F.last_day(F.add_months("date", 2))).where(F.col("day").between(first, last))
+    bonds = universe.select("complete_cusip", "offering_date", "maturity").dropDuplicates(["complete_cusip"])
+    return count_covering(ends, bonds, "day", "offering_date", "maturity", out="count").select(
+        "date", F.lit("Outstanding").alias("type"), "count")
 
 
 def bonds_outstanding(spark: SparkSession, src: str) -> DataFrame:
@@ -183,3 +166,37 @@ def bond_returns(prices: DataFrame, universe: DataFrame) -> DataFrame:
 def bond_return_panel(spark: SparkSession, src: str) -> DataFrame:
     """Monthly return of each universe bond, coupons included."""
     return bond_returns(month_end_prices(read_source(spark, src, "bond_trades")), _universe(spark, src))
+
+
+def liquidity_panel(trades: DataFrame, universe: DataFrame, days: DataFrame) -> DataFrame:
+    """Trading of each bond in every month in which it is alive on a trading day.
+
+    ``days`` has one row per trading day, ``date``.  Trades on other days, or
+    while the bond is not alive, do not count; repeated trades do.
+    """
+    span = trades.agg(F.min("trd_exctn_dt").alias("first"), F.max("trd_exctn_dt").alias("last"))
+    open_days = days.join(F.broadcast(span), F.col("date").between(F.col("first"), F.col("last"))).select("date").distinct()
+    months = open_days.groupBy(F.trunc("date", "month").alias("month")).agg(F.collect_list("date").alias("days"))
+    bonds = universe.where("offering_date is not null and maturity is not null").select(
+        F.col("complete_cusip").alias("cusip_id"), "offering_date", "maturity", "offering_amt",
+        F.trunc("offering_date", "month").alias("from"), F.trunc("maturity", "month").alias("to"))
+    alive = lambda day: day.between(F.col("offering_date"), F.col("maturity"))
+    panel = join_covering(months, bonds, "month", "from", "to").withColumn(
+        "days_alive", F.size(F.filter("days", alive)).cast("long")).where("days_alive > 0")
+    # A bond can hold a tenth of all trades, so they are added up per day before anything is joined.
+    daily = trades.where("cusip_id is not null").groupBy("cusip_id", F.col("trd_exctn_dt").alias("date")).agg(
+        F.sum("entrd_vol_qt").alias("volume")).join(F.broadcast(open_days), "date")
+    traded = daily.join(bonds, "cusip_id").where(alive(F.col("date"))).groupBy(
+        "cusip_id", F.trunc("date", "month").alias("month")).agg(
+        F.count("*").alias("days_traded"), F.sum("volume").alias("volume"))
+    found = panel.join(traded, ["cusip_id", "month"], "left").fillna(0, ["days_traded", "volume"])
+    return found.select("cusip_id", "month", "days_alive", "days_traded",
+                        (1 - F.col("days_traded") / F.col("days_alive")).alias("zero_share"), "volume",
+                        F.when(F.col("offering_amt") > 0, F.col("volume") / (1000 * F.col("offering_amt"))).alias("turnover"))
+
+
+def bond_liquidity_panel(spark: SparkSession, src: str) -> DataFrame:
+    """How often and how much each universe bond trades per month, months without trades included."""
+    days = read_source(spark, src, "factor_file_daily", ["period"]).select(parse_yyyymmdd("period").alias("date"))
+    return liquidity_panel(read_source(spark, src, "bond_trades", ["cusip_id", "trd_exctn_dt", "entrd_vol_qt"]),
+                           _universe(spark, src), days)

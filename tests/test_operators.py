@@ -74,6 +74,29 @@ def test_rolling_slope_warm_up_and_gaps(spark):
         "slope IS NOT NULL").count() == 0
 
 
+def test_rolling_slopes_equal_regressions_of_every_window(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for entity, size, offset in ((1, 900, 0.0), (2, 40, 1e6), (3, 300, 0.0)):
+        for i in sorted(rng.choice(2 * size, size, replace=False).tolist()):
+            x, y = offset + rng.normal(), offset + rng.normal()
+            rows.append((entity, i, None if rng.random() < 0.1 else y, 5.0 if entity == 3 and i > 200 else x))
+    df = spark.createDataFrame(rows, "id long, pos long, y double, x double")
+    found = {(r["id"], r["pos"]): r["slope"] for r in rolling_slope(df, "id", "pos", "y", "x", 30, 8).collect()}
+    checked = 0
+    for entity, pos, _, _ in rows:
+        own = [r for r in rows if r[0] == entity]
+        pairs = [(x, y) for _, p, y, x in own if pos - 30 < p <= pos and y is not None]
+        xs, ys = np.array(pairs).T if pairs else (np.zeros(0), np.zeros(0))
+        if pos - own[0][1] < 29 or len(xs) < 8 or np.ptp(xs) == 0:
+            assert found[entity, pos] is None
+        else:
+            slope = np.cov(xs, ys)[0, 1] / np.var(xs, ddof=1)
+            assert found[entity, pos] == pytest.approx(slope, rel=1e-7 if entity == 2 else 1e-9, abs=1e-9)
+            checked += 1
+    assert checked > 500
+
+
 def test_calendar_lag_does_not_cross_gaps(spark):
     df = spark.createDataFrame([(1, 0, 1.0), (1, 1, 2.0), (1, 3, 4.0)],
                                "id long, pos long, v double")
