@@ -8,6 +8,7 @@ absolute over the real line, evaluated as plain arithmetic inside codegen.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,3 +42,15 @@ def normal_cdf(x) -> Column:
              .otherwise(tail))
     return F.when(x.isNull(), F.lit(None).cast("double")) \
         .when(x > 0, F.lit(1.0) - lower).otherwise(lower)
+
+
+def normal_values(x: np.ndarray) -> np.ndarray:
+    """The same function of an array, for use inside pandas stages."""
+    z = np.abs(x)
+    e = np.exp(-z * z / 2)
+    cf = z + 0.65
+    for k in (4.0, 3.0, 2.0, 1.0):
+        cf = z + k / cf
+    near = np.minimum(z, 8.0)  # the rational form is only used up to about 7
+    lower = np.where(z < 7.07106781186547, e * np.polyval(_NUM, near) / np.polyval(_DEN, near), e / cf / _SQRT_2PI)
+    return np.where(x > 0, 1 - lower, lower)

@@ -1,76 +1,60 @@
-"""Moments of wide designs, reduced per partition so that only summaries leave the tasks."""
+"""Sums over wide designs, reduced per partition so that only summaries leave the tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def column_moments(df: DataFrame, matrix, width: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Mean and population sd of the ``width`` columns that ``matrix`` makes
-    from each pandas batch, in one pass over ``df``.
+def sum_vectors(df: DataFrame, measure: Callable[[Iterator[pd.DataFrame]], np.ndarray | None]) -> np.ndarray:
+    """Add up the vectors that ``measure`` makes of the partitions of ``df``.
 
-    Each partition emits its count, means and centred sums of squares per
-    column; partials are merged with the exact pairwise rule
-    M2 = sum M2_i + sum n_i (mean_i - mean)^2, so only ``width`` rows reach
-    the Spark driver however many partitions there are.
+    The sum is taken on the cluster, entry by entry, so the Spark driver
+    receives one vector however many partitions there are.  ``measure`` may return None for
+    a partition without rows; without any vector the sum is empty.
     """
-    def partial(batches):
-        n, mu, m2 = 0, np.zeros(width), np.zeros(width)
-        for pdf in batches:
-            M = matrix(pdf)
-            k = len(M)
-            if k == 0:
-                continue
-            bm = M.mean(axis=0)
-            bm2 = ((M - bm) ** 2).sum(axis=0)
-            tot = n + k
-            delta = bm - mu
-            m2 = m2 + bm2 + delta ** 2 * n * k / tot
-            mu = mu + delta * k / tot
-            n = tot
-        if n:
-            yield pd.DataFrame({"i": np.arange(width, dtype="int32"), "n": n, "mu": mu, "m2": m2})
-    parts = df.mapInPandas(partial, "i int, n long, mu double, m2 double").cache()
-    pooled = parts.groupBy("i").agg(F.sum("n").alias("n_total"),
-                                    (F.sum(F.col("n") * F.col("mu")) / F.sum("n")).alias("mean"))
-    rows = parts.join(pooled, "i").groupBy("i").agg(
-        F.first("n_total").alias("n_total"), F.first("mean").alias("mean"),
-        F.sum(F.col("m2") + F.col("n") * (F.col("mu") - F.col("mean")) ** 2).alias("m2")) \
-        .orderBy("i").collect()
-    parts.unpersist()
-    if not rows:
-        return np.zeros(width), np.zeros(width), 0
-    n_rows = int(rows[0]["n_total"])
-    mean = np.array([r["mean"] for r in rows], dtype=float)
-    sd = np.sqrt(np.array([r["m2"] for r in rows], dtype=float) / n_rows)
-    return mean, sd, n_rows
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vector = measure(batches)
+        if vector is not None:
+            yield pd.DataFrame({"i": np.arange(len(vector)), "v": vector})
+
+    sums = df.mapInPandas(partial, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas()
+    total = np.zeros(len(sums))
+    total[sums["i"]] = sums["v"]
+    return total
 
 
-def standardized_moments(df: DataFrame, matrix, p: int):
+def standardized_moments(df: DataFrame, matrix: Callable[[pd.DataFrame], np.ndarray], p: int):
     """(mean, scale, mean of y, Z'Z / n, Z'y / n, n) for the z-scores Z of a design's ``p`` columns.
 
     ``matrix`` makes the design, with y as its last column, from a pandas
     batch.  A constant column has an infinite scale, so its z-scores are 0.
+    One pass gives everything: columns are shifted by their values in some row,
+    which keeps their products as small as their spread.
     """
-    mean, sd, n = column_moments(df, matrix, p + 1)
-    scale = np.where(sd > 1e-12 * np.maximum(1.0, np.abs(mean)), sd, np.inf)[:p]
-    upper = np.triu_indices(p)
-
-    def partial(batches):
-        zz, zy = np.zeros((p, p)), np.zeros(p)
-        for pdf in batches:
-            if len(pdf):
-                M = matrix(pdf) - mean
-                Z = M[:, :p] / scale
-                zz += Z.T @ Z
-                zy += Z.T @ M[:, p]
-        yield pd.DataFrame({"i": np.arange(len(upper[0]) + p, dtype="int32"), "v": np.concatenate([zz[upper], zy])})
-    sums = df.mapInPandas(partial, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).toPandas()
-    values = np.zeros(len(upper[0]) + p)
-    values[sums["i"].to_numpy()] = sums["v"].to_numpy() / max(n, 1)
-    G = np.zeros((p, p))
-    G[upper] = values[:len(upper[0])]
-    return mean[:p], scale, float(mean[p]), G + G.T - np.diag(np.diag(G)), values[len(upper[0]):], n
+    one = df.limit(1).toPandas()
+    if one.empty:
+        return np.zeros(p), np.full(p, np.inf), 0.0, np.zeros((p, p)), np.zeros(p), 0
+    shift, upper = matrix(one)[0], np.triu_indices(p + 2)
+
+    def products(batches: Iterator[pd.DataFrame]) -> np.ndarray:
+        total = np.zeros((p + 2, p + 2))
+        for batch in batches:
+            if len(batch):
+                rows = np.c_[np.ones(len(batch)), matrix(batch) - shift]
+                total += rows.T @ rows
+        return total[upper]
+
+    total = np.zeros((p + 2, p + 2))
+    total[upper] = sum_vectors(df, products)
+    n, rest = int(total[0, 0]), total[0, 1:] / total[0, 0]
+    covariance = total[1:, 1:] / n
+    covariance = np.triu(covariance) + np.triu(covariance, 1).T - np.outer(rest, rest)
+    mean, sd = shift + rest, np.sqrt(np.maximum(np.diag(covariance), 0))
+    # What rounding leaves of a constant column grows with its distance from the shift.
+    scale = np.where(sd > np.maximum(1e-12 * np.maximum(1.0, np.abs(mean)), 1e-7 * np.abs(rest)), sd, np.inf)[:p]
+    return mean[:p], scale, float(mean[p]), covariance[:p, :p] / np.outer(scale, scale), covariance[:p, p] / scale, n

@@ -11,6 +11,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+
+from empirica.operators.moments import sum_vectors
 from pyspark.sql import functions as F
 
 ACTIVATIONS = {
@@ -91,16 +93,14 @@ def _matrix(pdf: pd.DataFrame, features: list[str]):
 
 def distributed_loss_grad(net: Network, train: DataFrame, features: list[str], theta, n):
     """Mean loss and gradient over all training rows (one Spark job)."""
-    def part(batches):
-        loss, grad, rows = 0.0, np.zeros(net.n_params), 0
+    def measure(batches):
+        total = np.zeros(net.n_params + 1)
         for pdf in batches:
-            X, y = _matrix(pdf, features)
-            l, g = net.loss_grad_sums(theta, X, y)
-            loss, grad, rows = loss + l, grad + g, rows + len(y)
-        yield pd.DataFrame({"loss": [loss], "grad": [grad.tolist()], "n": [rows]})
-    parts = train.mapInPandas(part, "loss double, grad array<double>, n long").collect()
-    loss = sum(p["loss"] for p in parts) / n
-    grad = np.sum([np.asarray(p["grad"]) for p in parts], axis=0) / n
+            loss, grad = net.loss_grad_sums(theta, *_matrix(pdf, features))
+            total += np.r_[loss, grad]
+        return total
+    loss, *grad = sum_vectors(train, measure) / n
+    grad = np.array(grad)
     pl, pg = net.penalty(theta, n)
     return loss + pl, grad + pg
 
@@ -185,12 +185,9 @@ def train_adam_averaged(net: Network, train: DataFrame, features: list[str],
                         th = th - lr * mh / (np.sqrt(vh) + 1e-8)
                         loss += value if k == local_passes - 1 else 0.0
                 rows += n
-            if rows:
-                yield pd.DataFrame({"theta": [th.tolist()], "n": [rows], "loss": [loss]})
-        parts = train.mapInPandas(part, "theta array<double>, n long, loss double").collect()
-        total = sum(p["n"] for p in parts)
-        theta = np.sum([np.asarray(p["theta"]) * p["n"] for p in parts], axis=0) / total
-        loss = sum(p["loss"] for p in parts) / total
+            return np.r_[rows, loss, th * rows] if rows else None
+        total, loss, *theta = sum_vectors(train, part)
+        theta, loss = np.array(theta) / total, loss / total
         stale = 0 if loss < best * (1 - tol) else stale + 1
         best = min(best, loss)
         if stale == 2:

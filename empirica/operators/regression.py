@@ -6,19 +6,16 @@ those k x k summaries reach Python, either per group inside ``mapInPandas``
 (many small regressions, e.g. one per month) or on the Spark driver (one
 pooled model).
 
-Fixed effects are absorbed exactly, also on unbalanced panels: columns are
-demeaned within entity, and time effects are projected out through their
-T x T normal equations, whose entity part is accumulated per partition.
+Fixed effects are taken out beforehand by ``empirica.operators.effects``.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 
 def _q(name: str) -> str:
@@ -112,127 +109,46 @@ def grouped_ols(df: DataFrame, y: str, xs: list[str], by: list[str],
 
 # ---- cross-products collected to the driver (one model) ---------------------
 
-# Above this many products, Z'Z is accumulated per partition with NumPy:
-# thousands of SQL aggregates in one plan cost more to analyse and compile
-# than the matrix products themselves.
-SQL_PRODUCT_LIMIT = 100
-
-
 def cross_products(df: DataFrame, cols: list[str]) -> tuple[int, np.ndarray]:
     """(n, Z'Z) of the listed columns over all rows.
 
-    A product with a null factor adds nothing, as in SQL ``sum``.  Narrow
-    designs are one aggregation of column products; wide ones reduce each
-    partition to its own Z'Z in ``mapInPandas`` and sum the m(m+1)/2 entries
-    with a grouped aggregation, so only one m x m matrix per partition
-    crosses the network and one reaches the Spark driver.
+    A product with a null factor adds nothing, as in SQL ``sum``.  Only the
+    sums reach the Spark driver.
     """
-    m = len(cols)
-    if m * (m + 1) // 2 <= SQL_PRODUCT_LIMIT:
-        aggs = [F.count("*").alias("_n")]
-        for i in range(m):
-            for j in range(i, m):
-                aggs.append(F.expr(f"sum({_q(cols[i])} * {_q(cols[j])})").alias(f"_s{i}_{j}"))
-        row = df.agg(*aggs).first()
-        G = np.zeros((m, m))
-        for i in range(m):
-            for j in range(i, m):
-                G[i, j] = G[j, i] = row[f"_s{i}_{j}"] or 0.0
-        return int(row["_n"]), G
-    iu = np.triu_indices(m)
-
-    def partial(batches):
-        n, acc = 0, np.zeros((m, m))
-        for pdf in batches:
-            Z = np.nan_to_num(pdf.to_numpy(dtype=float), nan=0.0)
-            acc += Z.T @ Z
-            n += len(pdf)
-        yield pd.DataFrame({"i": np.arange(len(iu[0]) + 1, dtype="int32"),
-                            "v": np.append(acc[iu], float(n))})
-    sums = df.select(*[F.col(_q(c)).cast("double") for c in cols]) \
-        .mapInPandas(partial, "i int, v double") \
-        .groupBy("i").agg(F.sum("v").alias("v")).toPandas()
-    vals = np.zeros(len(iu[0]) + 1)
-    vals[sums["i"].to_numpy()] = sums["v"].to_numpy()
-    G = np.zeros((m, m))
-    G[iu] = vals[:-1]
-    G = G + G.T - np.diag(np.diag(G))
-    return int(round(vals[-1])), G
-
-
-# ---- fixed effects ------------------------------------------------------------
-
-def demean(df: DataFrame, entity: str, cols: list[str]) -> DataFrame:
-    """Subtract the entity mean from each column (entity groups are bounded)."""
-    w = Window.partitionBy(entity)
-    return df.withColumns({c: F.col(c) - F.avg(c).over(w) for c in cols})
-
-
-def absorb_two_way(df: DataFrame, entity: str, time: str, cols: list[str]):
-    """Project entity and time effects out of ``cols`` exactly.
-
-    Returns (purged DataFrame, number of absorbed effects).  With D the time
-    dummies (first period dropped) and M the within-entity projection, each
-    column z becomes Mz - MD (D'MD)^-1 D'Mz.  D'Mz is a per-period sum of
-    demeaned values; D'MD = diag(N_t) - sum_g c_g c_g' / n_g is accumulated
-    per partition from each entity's list of periods.  Both are T-sized, so
-    only a T x T system is solved on the driver.
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    row = df.agg(F.count("*"), *[F.sum(F.col(_q(cols[i])) * F.col(_q(cols[j]))) for i, j in pairs]).first()
+    G = np.zeros((len(cols), len(cols)))
+    for (i, j), value in zip(pairs, row[1:], strict=True):
+        G[i, j] = G[j, i] = value or 0.0
+    return int(row[0]), G
+
+
+# ---- models without their fixed effects -----------------------------------------
+
+def solve_products(n: int, G: np.ndarray, terms: list[str], absorbed: int) -> dict:
+    """Least squares from the cross-products of ``terms`` and, last, the outcome.
+
+    Terms without variation of their own, or that others determine, have null
+    estimates.  ``columns`` and ``inverse`` of the result belong to the others.
     """
-    spark = df.sparkSession
-    times = [r[0] for r in df.select(time).distinct().orderBy(time).collect()]
-    T = len(times)
-    n_entities = df.select(entity).distinct().count()
-    index = spark.createDataFrame([(t, i) for i, t in enumerate(times)],
-                                  StructType([df.schema[time], StructField("_t", IntegerType())]))
-    # One row per period: bounded by the calendar.
-    base = df.join(F.broadcast(index), time)
-    tilde = demean(base, entity, cols)
-    per_time = tilde.groupBy("_t").agg(F.count("*").alias("_n"),
-                                       *[F.sum(c).alias(c) for c in cols]).toPandas()
-    DtZ = np.zeros((T, len(cols)))
-    counts = np.zeros(T)
-    for r in per_time.to_dict("records"):
-        counts[r["_t"]] = r["_n"]
-        DtZ[r["_t"]] = [r[c] for c in cols]
-
-    lists = base.groupBy(entity).agg(F.collect_list("_t").alias("ts"))
-
-    def accumulate(batches):
-        acc = np.zeros((T, T))
-        for pdf in batches:
-            for ts in pdf["ts"]:
-                idx = np.asarray(ts, dtype=int)
-                acc[np.ix_(idx, idx)] -= 1.0 / len(idx)
-        nz = np.nonzero(acc)
-        yield pd.DataFrame({"i": nz[0].astype("int32"), "j": nz[1].astype("int32"),
-                            "v": acc[nz]})
-    partial = lists.mapInPandas(accumulate, "i int, j int, v double") \
-        .groupBy("i", "j").agg(F.sum("v").alias("v")).toPandas()
-    DtD = np.diag(counts)
-    for rec in partial.itertuples(index=False):
-        DtD[rec.i, rec.j] += rec.v
-    A, B = DtD[1:, 1:], DtZ[1:]
-    if T > 1:
-        Pi = np.linalg.lstsq(A, B, rcond=None)[0]
-        rank = int(np.linalg.matrix_rank(A))
-    else:
-        Pi, rank = np.zeros((0, len(cols))), 0
-    Pi = np.vstack([np.zeros((1, len(cols))), Pi])
-    pi_rows = [(i, *[float(v) for v in Pi[i]]) for i in range(T)]
-    pi_df = spark.createDataFrame(pi_rows, ["_t"] + [f"_pi_{i}" for i in range(len(cols))])
-    shifted = base.join(F.broadcast(pi_df), "_t").withColumns(
-        {c: F.col(c) - F.col(f"_pi_{i}") for i, c in enumerate(cols)})
-    purged = demean(shifted, entity, cols).drop("_t", *[f"_pi_{i}" for i in range(len(cols))])
-    return purged, n_entities + rank
-
-
-def absorb_entity(df: DataFrame, entity: str, cols: list[str]):
-    """Within transformation: (demeaned DataFrame, number of entities)."""
-    return demean(df, entity, cols), df.select(entity).distinct().count()
+    k = len(terms)
+    XtX, Xty, yty = G[:k, :k], G[:k, k], G[k, k]
+    idx = np.where(np.diag(XtX) > 1e-12 * max(1.0, np.abs(XtX).max(initial=0)))[0]
+    b, se, ssr, inv = np.full(k, np.nan), np.full(k, np.nan), yty, np.zeros((0, 0))
+    if len(idx):
+        idx = idx[_independent_subset(XtX[np.ix_(idx, idx)])]
+        Xk = XtX[np.ix_(idx, idx)]
+        b[idx] = bk = np.linalg.solve(Xk, Xty[idx])
+        ssr = max(yty - 2 * bk @ Xty[idx] + bk @ Xk @ bk, 0.0)
+        inv = np.linalg.inv(Xk)
+    dof = n - len(idx) - absorbed
+    se[idx] = np.sqrt((ssr / dof if dof > 0 else np.nan) * np.diag(inv))
+    return {"n": n, "estimate": b, "std_error": se, "ssr": ssr, "tss": yty, "terms": list(terms), "dof": dof,
+            "r2": 1 - ssr / yty if yty > 0 else np.nan, "columns": idx, "inverse": inv}
 
 
 def fit_absorbed(purged: DataFrame, y: str, xs: list[str], absorbed: int,
-                 clusters: list[list[str]] | None = None, intercept: bool = False) -> dict:
+                 clusters: list[list[str]] | None = None) -> dict:
     """OLS of purged y on purged xs (no intercept) with classical and clustered errors.
 
     ``clusters`` lists cluster groupings; their variances are combined as
@@ -240,47 +156,18 @@ def fit_absorbed(purged: DataFrame, y: str, xs: list[str], absorbed: int,
     it is the panel key).  Returns a dict of NumPy arrays and counts; terms
     whose purged column has no variation get null estimates.
     """
-    cols = list(xs) + [y]
-    n, G = cross_products(purged, cols)
-    k = len(xs)
-    XtX, Xty, yty = G[:k, :k], G[:k, k], G[k, k]
-    keep = np.array([XtX[i, i] > 1e-12 * max(1.0, np.abs(XtX).max()) for i in range(k)])
-    idx = np.where(keep)[0]
-    b = np.full(k, np.nan)
-    se = np.full(k, np.nan)
-    if len(idx):
-        Xk = XtX[np.ix_(idx, idx)]
-        rank = np.linalg.matrix_rank(Xk / np.sqrt(np.outer(np.diag(Xk), np.diag(Xk))), tol=1e-10)
-        if rank < len(idx):
-            keep_idx = _independent_subset(Xk)
-            idx = idx[keep_idx]
-            Xk = XtX[np.ix_(idx, idx)]
-        bk = np.linalg.solve(Xk, Xty[idx])
-        b[idx] = bk
-        ssr = max(yty - 2 * bk @ Xty[idx] + bk @ Xk @ bk, 0.0)
-        dof = n - len(idx) - absorbed
-        inv = np.linalg.inv(Xk)
-        sigma2 = ssr / dof if dof > 0 else np.nan
-        se[idx] = np.sqrt(sigma2 * np.diag(inv))
-    else:
-        ssr, inv, dof = yty, None, n - absorbed
-    result = {"n": n, "estimate": b, "std_error": se, "ssr": ssr, "tss": yty,
-              "r2": 1 - ssr / yty if yty > 0 else np.nan, "dof": dof, "terms": list(xs)}
+    n, G = cross_products(purged, [*xs, y])
+    result = solve_products(n, G, xs, absorbed)
     if clusters:
-        result["cluster_std_error"] = np.full(k, np.nan)
-    if clusters and len(idx):
-        resid = F.col(y) - sum((F.lit(float(b[i])) * F.col(xs[i]) for i in idx), F.lit(0.0))
-        scored = purged.withColumn("_u", resid)
-        scale = n / (n - len(idx) - absorbed) if n - len(idx) - absorbed > 0 else np.nan
-        xs_k = [xs[i] for i in idx]
-        V = np.zeros((len(idx), len(idx)))
-        for sign, keys in _cluster_terms(clusters):
-            meat = _cluster_meat(scored, xs_k, "_u", keys)
-            V += sign * (inv @ meat @ inv) * scale
-        cse = np.full(k, np.nan)
-        diag = np.diag(V)
-        cse[idx] = np.where(diag >= 0, np.sqrt(np.abs(diag)), np.nan)
-        result["cluster_std_error"] = cse
+        idx, inv, b = result["columns"], result["inverse"], result["estimate"]
+        result["cluster_std_error"] = np.full(len(xs), np.nan)
+        if len(idx):
+            resid = F.col(y) - sum((F.lit(float(b[i])) * F.col(xs[i]) for i in idx), F.lit(0.0))
+            scored = purged.withColumn("_u", resid)
+            scale = n / result["dof"] if result["dof"] > 0 else np.nan
+            V = sum(sign * scale * (inv @ _cluster_meat(scored, [xs[i] for i in idx], "_u", keys) @ inv)
+                    for sign, keys in _cluster_terms(clusters))
+            result["cluster_std_error"][idx] = np.sqrt(np.where(np.diag(V) >= 0, np.diag(V), np.nan))
     return result
 
 

@@ -2,9 +2,7 @@
 
 Bonds of polluting industries are compared with other bonds around an
 event date.  Both the difference-in-differences and the event-study
-regressions absorb bond and month fixed effects exactly (unbalanced panel),
-with the bond-month panel checkpointed once because several Spark jobs read
-it.
+regressions absorb bond and month fixed effects exactly (unbalanced panel).
 """
 
 from __future__ import annotations
@@ -14,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from empirica.functions.dates import relative_months, years_between
-from empirica.operators.regression import absorb_two_way, fit_absorbed
+from empirica.operators.effects import absorb_two_way, period_products
+from empirica.operators.regression import fit_absorbed, solve_products
 from empirica.operators.stats import describe
 from empirica.plans.bonds import _universe, daily_to_monthly_yields
-from empirica.session import ensure_checkpoint_dir
 from empirica.sources.files import ln
 from empirica.sources.tables import read_source, write_table
 
@@ -71,11 +69,6 @@ def treatment_panel(spark: SparkSession, src: str) -> DataFrame:
     return panel
 
 
-def _checkpointed_panel(spark, src):
-    ensure_checkpoint_dir(spark)
-    return _panel(spark, src).checkpoint()
-
-
 def _fe_rows(spark, model: str, fit: dict, se_key: str) -> list[tuple]:
     rows = []
     for i, term in enumerate(fit["terms"]):
@@ -94,11 +87,11 @@ def diff_in_diff(spark: SparkSession, src: str) -> DataFrame:
     size, which are constant per bond and so absorbed by the bond effects
     (their estimates are null).  Errors are clustered by bond.
     """
-    panel = _checkpointed_panel(spark, src).withColumn("treated", F.col("treated").cast("double"))
+    panel = _panel(spark, src).withColumn("treated", F.col("treated").cast("double"))
+    terms = ["treated", "time_to_maturity", "log_offering_amount"]
+    purged, absorbed = absorb_two_way(panel, "cusip_id", "month", ["avg_yield", *terms])
     rows = []
-    for model, xs in (("a", ["treated"]),
-                      ("b", ["treated", "time_to_maturity", "log_offering_amount"])):
-        purged, absorbed = absorb_two_way(panel, "cusip_id", "month", ["avg_yield", *xs])
+    for model, xs in (("a", terms[:1]), ("b", terms)):
         fit = fit_absorbed(purged, "avg_yield", xs, absorbed, clusters=[["cusip_id"]])
         rows += _fe_rows(spark, model, fit, "cluster_std_error")
     return spark.createDataFrame(rows, "model string, term string, estimate double, "
@@ -106,17 +99,23 @@ def diff_in_diff(spark: SparkSession, src: str) -> DataFrame:
 
 
 def event_study(spark: SparkSession, src: str, event_date: str = EVENT_DATE) -> DataFrame:
-    """Polluter yield gap for each month relative to the event (month 0 = 0)."""
-    panel = _checkpointed_panel(spark, src).withColumn(
+    """Polluter yield gap for each month relative to the event (month 0 = 0).
+
+    The regression needs only how often polluters and other bonds appear
+    together in two months, and their yields per month.
+    """
+    panel = _panel(spark, src).withColumn(
         "rel", relative_months("month", F.trunc(F.lit(event_date).cast("date"), "month")))
-    rels = sorted(r[0] for r in panel.select("rel").distinct().collect())
+    rels, months, yields, total, n, bonds = period_products(panel, "cusip_id", "rel", "polluter", "avg_yield")
     terms = [m for m in rels if m != 0]
-    names = {m: f"_d{m + 100000}" for m in terms}
-    wide = panel.withColumns({names[m]: (F.col("polluter") & (F.col("rel") == m)).cast("double")
-                              for m in terms})
-    xs = [names[m] for m in terms]
-    purged, absorbed = absorb_two_way(wide, "cusip_id", "month", ["avg_yield", *xs])
-    fit = fit_absorbed(purged, "avg_yield", xs, absorbed)
+    own = [i for i, m in enumerate(rels) if m != 0]
+    # Indicators of all months but the first, then those of polluters; the months are taken out of the rest.
+    every, polluters = months.sum(axis=0)[1:, 1:], months[1]
+    rest = np.c_[polluters[1:, own], yields.sum(axis=0)[1:]]
+    products = np.block([[polluters[np.ix_(own, own)], yields[1][own, None]], [yields[1][None, own], np.array([[total]])]])
+    products -= rest.T @ np.linalg.pinv(every, rcond=1e-12, hermitian=True) @ rest
+    absorbed = bonds + int(np.linalg.matrix_rank(every, hermitian=True)) if len(every) else bonds
+    fit = solve_products(n, products, terms, absorbed)
     rows = [(0, 0.0, 0.0, 0.0, 0.0)] if 0 in rels else []
     for i, m in enumerate(terms):
         est, se = fit["estimate"][i], fit["std_error"][i]

@@ -1,9 +1,9 @@
 """Corporate investment regressions: pooled, firm effects, two-way effects,
 and standard errors clustered by firm and by firm and year.
 
-The firm-year panel is checkpointed once (it feeds several Spark jobs per
-model), fixed effects are absorbed exactly, and only k x k and T x T
-summaries reach the driver.
+The firm-year panel is stored once (it feeds several Spark jobs per
+model), fixed effects are absorbed exactly, and only k x k summaries and
+one number per year reach the driver.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from empirica.operators.effects import absorb_entity, absorb_two_way
 from empirica.operators.panel import calendar_shift
-from empirica.operators.regression import (absorb_entity, absorb_two_way, fit_absorbed,
-                                           grouped_ols)
+from empirica.operators.regression import fit_absorbed, grouped_ols
 from empirica.operators.stats import describe, winsorize
 from empirica.plans import inputs
-from empirica.session import ensure_checkpoint_dir
+from empirica.sources.tables import stage
 
 Y = "investment_lead"
 XS = ["cash_flows", "tobins_q"]
@@ -46,10 +46,8 @@ def build_investment_panel(accounts: DataFrame, stock_months: DataFrame,
 
 
 def _panel(spark: SparkSession, src: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    panel = build_investment_panel(inputs.annual_accounts(spark, src),
-                                   inputs.stock_months(spark, src))
-    return panel.checkpoint()
+    return stage(build_investment_panel(inputs.annual_accounts(spark, src), inputs.stock_months(spark, src)),
+                 "investment_panel")
 
 
 def _rows(spark, fit: dict, se_key: str = "std_error", with_r2: bool = True) -> DataFrame:
@@ -99,33 +97,33 @@ def firm_effects_regression(spark: SparkSession, src: str) -> DataFrame:
     return _rows(spark, _firm_fit(_panel(spark, src)))
 
 
-def _two_way_fit(panel, clusters=None):
+def _two_way_fits(panel, *clusters):
+    """One fit for each way to cluster the errors; the effects are absorbed once."""
     purged, absorbed = absorb_two_way(panel, "gvkey", "year", [Y, *XS])
-    return fit_absorbed(purged, Y, XS, absorbed, clusters=clusters)
+    return [fit_absorbed(purged, Y, XS, absorbed, clusters=own) for own in clusters]
 
 
 def two_way_effects_regression(spark: SparkSession, src: str) -> DataFrame:
     """Firm and year fixed effects, exact on an unbalanced panel."""
-    return _rows(spark, _two_way_fit(_panel(spark, src)), with_r2=False)
+    return _rows(spark, _two_way_fits(_panel(spark, src), None)[0], with_r2=False)
 
 
 def firm_clustered_errors(spark: SparkSession, src: str) -> DataFrame:
     """Two-way effects with standard errors clustered by firm."""
-    fit = _two_way_fit(_panel(spark, src), [["gvkey"]])
+    fit, = _two_way_fits(_panel(spark, src), [["gvkey"]])
     return _rows(spark, fit, "cluster_std_error", with_r2=False)
 
 
 def two_way_clustered_errors(spark: SparkSession, src: str) -> DataFrame:
     """Two-way effects with errors clustered by firm and by year."""
-    fit = _two_way_fit(_panel(spark, src), [["gvkey"], ["year"]])
+    fit, = _two_way_fits(_panel(spark, src), [["gvkey"], ["year"]])
     return _rows(spark, fit, "cluster_std_error", with_r2=False)
 
 
 def investment_model_comparison(spark: SparkSession, src: str) -> DataFrame:
     """Estimates and errors of the five investment models side by side."""
     panel = _panel(spark, src)
-    two_way = _two_way_fit(panel, [["gvkey"]])
-    two_way_2 = _two_way_fit(panel, [["gvkey"], ["year"]])
+    two_way, two_way_2 = _two_way_fits(panel, [["gvkey"]], [["gvkey"], ["year"]])
     parts = [
         _pooled(panel).withColumn("model", F.lit("pooled")),
         _rows(spark, _firm_fit(panel)).withColumn("model", F.lit("firm")),

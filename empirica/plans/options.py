@@ -20,13 +20,12 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from empirica.functions.normal import normal_cdf
+from empirica.functions.normal import normal_cdf, normal_values
 from empirica.operators.moments import standardized_moments
 from empirica.operators.neural import (Network, predict_frame, train_adam_averaged,
                                        train_lbfgs)
 from empirica.operators.penalized import elastic_net
-from empirica.session import ensure_checkpoint_dir
-from empirica.sources.tables import read_source
+from empirica.sources.tables import read_source, stage
 
 INPUTS = ["s", "k", "r", "t", "sigma"]
 SPLIT_SEED = 42
@@ -38,16 +37,60 @@ POLY_DEGREE = 5
 POLY_ALPHA = 0.01
 
 
-def black_scholes(s="s", k="k", r="r", t="t", sigma="sigma") -> Column:
-    """European call value; null for missing or non-positive s, k, t, sigma."""
-    S, K, R, T, V = (F.col(c) for c in (s, k, r, t, sigma))
-    ok = S.isNotNull() & K.isNotNull() & R.isNotNull() & T.isNotNull() & V.isNotNull() \
-        & (S > 0) & (K > 0) & (T > 0) & (V > 0)
-    vol = V * F.sqrt(T)
-    d1 = (F.log(S / K) + (R + V * V / 2) * T) / vol
-    d2 = d1 - vol
-    price = S * normal_cdf(d1) - K * F.exp(-R * T) * normal_cdf(d2)
-    return F.when(ok, price)
+def with_call_value(quotes: DataFrame, out: str) -> DataFrame:
+    """Add the Black-Scholes value of each European call; null for missing or non-positive s, k, t, sigma.
+
+    The two arguments of the normal distribution are columns of their own, so
+    that each is computed once and not wherever it occurs.
+    """
+    ok = F.col("r").isNotNull() & (F.col("s") > 0) & (F.col("k") > 0) & (F.col("t") > 0) & (F.col("sigma") > 0)
+    spread = F.col("sigma") * F.sqrt("t")
+    return (quotes.withColumn("_d1", F.when(ok, F.log(F.col("s") / F.col("k")) / spread
+                                            + F.col("r") * F.col("t") / spread + spread / 2))
+            .withColumn("_d2", F.col("_d1") - spread)
+            .withColumn(out, F.col("s") * normal_cdf("_d1") - F.col("k") * F.exp(-F.col("r") * F.col("t")) * normal_cdf("_d2"))
+            .drop("_d1", "_d2"))
+
+
+def implied_spreads(price: np.ndarray, forward: np.ndarray, strike: np.ndarray) -> np.ndarray:
+    """Volatility times root of time at which a call on ``forward`` is worth ``price``.
+
+    ``strike`` is discounted.  The value rises most steeply at the first guess,
+    from where Newton's steps cannot overshoot; the bounds only guard against rounding.
+    """
+    distance = np.log(forward / strike)
+    spread = np.maximum(np.sqrt(2 * np.abs(distance)), 1e-2)
+    low, high = np.zeros_like(spread), np.full_like(spread, 100.0)
+    for _ in range(100):
+        upper = distance / spread + spread / 2
+        error = forward * normal_values(upper) - strike * normal_values(upper - spread) - price
+        if (np.abs(error) <= 1e-13 * forward).all():
+            break
+        low, high = np.where(error < 0, spread, low), np.where(error > 0, spread, high)
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+            step = spread - error / (forward * np.exp(-upper * upper / 2) / np.sqrt(2 * np.pi))
+        spread = np.where((step > low) & (step < high), step, (low + high) / 2)
+    return spread
+
+
+def implied_volatility(spark: SparkSession, src: str) -> DataFrame:
+    """The volatility at which the Black-Scholes value of each quote equals its observed price.
+
+    Null where no volatility does: the price of a call lies between its value without any risk and the spot.
+    """
+    quotes = read_source(spark, src, "option_quotes").select("quote_id", "s", "k", "r", "t", "observed_price").withColumn(
+        "strike", F.col("k") * F.exp(-F.col("r") * F.col("t")))
+    solvable = (F.col("s") > 0) & (F.col("k") > 0) & (F.col("t") > 0) & (F.col("observed_price") < F.col("s")) & (
+        F.col("observed_price") > F.greatest(F.col("s") - F.col("strike"), F.lit(0.0)))
+
+    @F.pandas_udf("double")
+    def solve(price: pd.Series, spot: pd.Series, strike: pd.Series, years: pd.Series, ok: pd.Series) -> pd.Series:
+        found, ok = np.full(len(price), np.nan), ok.fillna(False).to_numpy(bool)
+        found[ok] = implied_spreads(*(x.to_numpy(float)[ok] for x in (price, spot, strike))) / np.sqrt(years.to_numpy(float)[ok])
+        return pd.Series(found)
+
+    value = solve("observed_price", "s", "strike", "t", solvable)
+    return quotes.select("quote_id", F.nanvl(value, F.lit(None).cast("double")).alias("implied_vol"))
 
 
 def split_flag(key: str = "quote_id", seed: int = SPLIT_SEED) -> Column:
@@ -61,7 +104,7 @@ def _quotes(spark: SparkSession, src: str) -> DataFrame:
 
 def black_scholes_valuation(spark: SparkSession, src: str) -> DataFrame:
     """Black-Scholes value of every quoted call."""
-    return _quotes(spark, src).select("quote_id", black_scholes().alias("black_scholes"))
+    return with_call_value(_quotes(spark, src), "black_scholes").select("quote_id", "black_scholes")
 
 
 def option_train_test_split(spark: SparkSession, src: str, seed: int = SPLIT_SEED) -> DataFrame:
@@ -104,9 +147,8 @@ def _standardized(train: DataFrame, test: DataFrame):
 
 
 def network_predictions(train: DataFrame, test: DataFrame, kind: str, seed: int = 0):
-    ensure_checkpoint_dir(train.sparkSession)
     ztrain, ztest = _standardized(train, test)
-    ztrain = ztrain.checkpoint()
+    ztrain = stage(ztrain, "network_inputs")
     n = ztrain.count()
     if kind == "shallow":
         net = Network([len(INPUTS), 10, 1], "relu")
@@ -176,7 +218,6 @@ def option_prediction_errors(spark: SparkSession, src: str) -> DataFrame:
     for name, df in models.items():
         part = df.withColumn("model", F.lit(name))
         preds = part if preds is None else preds.unionByName(part)
-    base = test.select("quote_id", (F.col("s") - F.col("k")).alias("moneyness"),
-                       black_scholes().alias("bs"))
+    base = with_call_value(test, "bs").select("quote_id", (F.col("s") - F.col("k")).alias("moneyness"), "bs")
     return preds.join(base, "quote_id").select(
         "quote_id", "model", "moneyness", F.abs(F.col("prediction") - F.col("bs")).alias("abs_error"))

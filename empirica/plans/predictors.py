@@ -20,7 +20,7 @@ from empirica.operators.penalized import elastic_net, elastic_net_path, ridge, s
 from empirica.plans import inputs
 from empirica.sources.files import MACRO_COLUMNS, macro_predictor_table
 from empirica.sources.schemas import INDUSTRIES
-from empirica.sources.tables import read_source
+from empirica.sources.tables import read_source, stage
 
 FACTOR_COLUMNS = ["factor_ff_mkt_excess", "factor_ff_smb", "factor_ff_hml", "factor_ff_rf",
                   "factor_q_me", "factor_q_ia", "factor_q_roe", "factor_q_eg"]
@@ -124,7 +124,7 @@ def _design(pdf: pd.DataFrame) -> np.ndarray:
 
 def elastic_net_holdout(spark: SparkSession, src: str) -> DataFrame:
     """Lasso fitted on manufacturing's early months; fitted and realised returns."""
-    rows = with_feature_array(_panel(spark, src)).where(F.col("industry") == HOLDOUT_INDUSTRY)
+    rows = stage(with_feature_array(_panel(spark, src)).where(F.col("industry") == HOLDOUT_INDUSTRY), "holdout")
     train = rows.where(F.col("month") < F.lit(HOLDOUT_CUTOFF).cast("date"))
     mean, scale, _, G, c, _ = standardized_moments(train, _design, len(FEATURES))
     b = elastic_net(G, c, HOLDOUT_ALPHA, 0.0)
@@ -139,7 +139,7 @@ def elastic_net_holdout(spark: SparkSession, src: str) -> DataFrame:
 
 def regularization_path(spark: SparkSession, src: str) -> DataFrame:
     """Lasso and ridge coefficients of the manufacturing model on 100 penalties, solved in parallel."""
-    rows = with_feature_array(_panel(spark, src)).where(F.col("industry") == HOLDOUT_INDUSTRY)
+    rows = stage(with_feature_array(_panel(spark, src)).where(F.col("industry") == HOLDOUT_INDUSTRY), "holdout")
     p = len(FEATURES)
     _, _, _, G, c, n = standardized_moments(rows, _design, p)
 

@@ -13,7 +13,8 @@ from empirica.functions.buckets import bucket, interior_edges
 from empirica.functions.normal import normal_cdf
 from empirica.operators.panel import calendar_shift, fill_span
 from empirica.operators.penalized import elastic_net, ridge
-from empirica.operators.regression import absorb_two_way, fit_absorbed, grouped_ols
+from empirica.operators.effects import absorb_two_way, period_products
+from empirica.operators.regression import cross_products, fit_absorbed, grouped_ols
 from empirica.operators.rolling import rolling_slope
 from empirica.operators.stats import newey_west_mean, quantile_expr, weighted_mean, winsorize
 
@@ -189,6 +190,53 @@ def test_two_way_effects_equal_dummy_ols(spark):
     assert fit["std_error"][0] == pytest.approx(se, rel=1e-7)
     assert absorbed == len(firms) + len(years) - 1
 
+    # Scores summed within firms, within years and within both, as the sandwich formula has them.
+    purged_x = X[:, 0] - D @ np.linalg.lstsq(D, X[:, 0], rcond=None)[0]
+    meats = []
+    for key in (lambda r: r[0], lambda r: r[1], lambda r: r[:2]):
+        sums = {}
+        for row, u, v in zip(rows, resid, purged_x):
+            sums[key(row)] = sums.get(key(row), 0.0) + u * v
+        meats.append(sum(v * v for v in sums.values()))
+    scale = n / (n - 1 - absorbed) / (purged_x @ purged_x) ** 2
+    assert fit["cluster_std_error"][0] == pytest.approx(np.sqrt(scale * (meats[0] + meats[1] - meats[2])), rel=1e-7)
+    by_firm = fit_absorbed(purged, "y", ["x"], absorbed, clusters=[["firm"]])
+    assert by_firm["cluster_std_error"][0] == pytest.approx(np.sqrt(scale * meats[0]), rel=1e-7)
+
+
+def test_two_kinds_of_many_effects_equal_dummy_ols(spark):
+    """Workers who move between many firms; some firms share no workers with the others."""
+    rng = np.random.default_rng(11)
+    rows = []
+    for worker in range(150):
+        island = worker % 3
+        for firm in rng.choice(40, rng.integers(1, 6), replace=False):
+            x = rng.normal() + worker / 50
+            rows.append((worker, int(island * 100 + firm), float(x), float(3 * x + worker * 0.1 + firm * 0.2 + rng.normal()), 7.1 * worker))
+    df = spark.createDataFrame(rows, "worker long, firm long, x double, y double, constant double").repartition(4)
+    purged, absorbed = absorb_two_way(df, "worker", "firm", ["y", "x", "constant"])
+    fit = fit_absorbed(purged, "y", ["x", "constant"], absorbed)
+    D = np.array([[row[0] == w for w in range(150)] + [row[1] == f for f in sorted({r[1] for r in rows})] for row in rows], float)
+    X = np.c_[[row[2] for row in rows], D]
+    want = np.linalg.lstsq(X, np.array([row[3] for row in rows]), rcond=None)[0]
+    assert absorbed == np.linalg.matrix_rank(D)
+    assert fit["estimate"][0] == pytest.approx(want[0], rel=1e-9) and np.isnan(fit["estimate"][1])
+
+
+def test_period_products_equal_dummies(spark):
+    rng = np.random.default_rng(2)
+    rows = [(e, int(t), e % 3 == 0, float(rng.normal())) for e in range(40) for t in rng.choice(6, rng.integers(1, 6))]
+    df = spark.createDataFrame(rows, "id long, t long, own boolean, y double").repartition(3)
+    times, months, sums, total, n, entities = period_products(df, "id", "t", "own", "y")
+    D = np.array([[row[1] == t for t in times] for row in rows], float)
+    y, ids, own = (np.array([row[i] for row in rows]) for i in (3, 0, 2))
+    within = lambda z: z - np.array([z[ids == i].mean(axis=0) for i in ids])
+    for group in (False, True):
+        part = own == group
+        assert np.allclose(months[int(group)], within(D)[part].T @ D[part])
+        assert np.allclose(sums[int(group)], within(D)[part].T @ y[part])
+    assert (n, entities) == (len(rows), len(set(ids))) and total == pytest.approx(within(y) @ y)
+
 
 def test_elastic_net_satisfies_optimality_conditions():
     rng = np.random.default_rng(4)
@@ -239,18 +287,13 @@ def test_lasso_path_is_exact_when_features_outnumber_rows():
                 assert np.allclose(b, elastic_net(G, c, a, 0.0), atol=1e-8)
 
 
-def test_wide_cross_products_match_the_sql_form(spark):
-    import empirica.operators.regression as regression
+def test_cross_products_equal_numpy(spark):
     rng = np.random.default_rng(7)
     rows = [tuple(float(v) for v in rng.normal(size=16)) for _ in range(300)]
     # Odd rows: nulls in some cells, which must add nothing to the products.
     rows += [(None,) + rows[0][1:], rows[1][:5] + (None,) * 11]
     cols = [f"c{i}" for i in range(16)]
     df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols)).repartition(3)
-    n_wide, wide = regression.cross_products(df, cols)
+    n, found = cross_products(df, cols)
     Z = np.nan_to_num(np.array([[np.nan if v is None else v for v in r] for r in rows]))
-    assert n_wide == len(rows)
-    assert np.allclose(wide, Z.T @ Z, rtol=1e-12, atol=1e-9)
-    n_sql, narrow = regression.cross_products(df, cols[:4])
-    assert n_sql == len(rows)
-    assert np.allclose(narrow, wide[:4, :4], rtol=1e-12, atol=1e-9)
+    assert n == len(rows) and np.allclose(found, Z.T @ Z, rtol=1e-12, atol=1e-9)
