@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -17,6 +18,7 @@ from empirica.llm.common import python_stage, read
 PIECES = "doc_id long, start long, length long, doc_tokens long, bucket int, ids binary"
 # Words whose token ids a worker remembers, about 200 bytes each, before it starts afresh.
 REMEMBERED_TOKENS = 700_000
+TEXT_SIZE = 2_000_000  # characters whose words are looked up together
 SIGNS_AFTER_LETTER = re.compile(rb"(?<=[A-Za-z0-9])[!-/:-@\[-`{-~]+$")
 
 
@@ -35,32 +37,58 @@ class WordTokens(dict):
         self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
         # Words of lower-case letters alone are neither changed nor split, so those steps are left out for them.
         self.plain.normalizer = normalizers.Sequence([])
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix, tokens = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[number for token, number in tokens.items() if token.endswith(suffix)]] = True
 
     def encode(self, words: Iterable[bytes]) -> None:
         """Look up new words; those with special tokens are never cut."""
-        texts: dict[bool, list[str]] = {True: [], False: []}
-        for text in (word.decode("utf-8") for word in words):
-            texts[text.isalpha() and text == text.lower() and is_normalized("NFC", text)].append(text)
-        for plain, own in texts.items():
-            coder = self.plain if plain else self.tokenizer
-            for text, coded in zip(own, coder.encode_batch_fast(own, add_special_tokens=False), strict=True):
-                self[text.encode()] = np.array(coded.ids, "<u4").tobytes()
-
-    def of(self, text: str | None) -> bytes:
-        raw = (text or "").encode("utf-8", "replace")
-        # Lowering bytes changes ASCII letters only, which no other character depends on.
-        words = (raw if b"<|" in raw else raw.lower()).replace(b"\n", b" ").split(b" ")
-        new = [word for word in set(words) if word not in self]
+        plain, others = [], []
+        for word in words:
+            text = word.decode("utf-8")
+            (plain if text.isalpha() and text == text.lower() and is_normalized("NFC", text) else others).append(text)
+        # Plain words are coded as one text, which is cut where a token ends a word.
+        ids = np.array(self.plain.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        cuts, raw = (4 * self.ends_word[ids].nonzero()[0] + 4).tolist(), ids.tobytes()
+        for text, start, end in zip(plain, [0, *cuts], cuts, strict=False):
+            self[text.encode()] = raw[start:end]
+        for text, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self[text.encode()] = np.array(coded.ids, "<u4").tobytes()
+
+    def of(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Token ids of each text; words that are new in any of them are looked up together."""
+        split = []
+        for text in texts:
+            raw = (text or "").encode("utf-8", "replace")
+            # Lowering bytes changes ASCII letters only, which no other character depends on.
+            split.append((raw if b"<|" in raw else raw.lower()).replace(b"\n", b" ").split(b" "))
+        used = set().union(*split)
+        new = [word for word in used if word not in self]
         if len(self) + len(new) > REMEMBERED_TOKENS:
             self.clear()
-            new = list(set(words))
+            new = list(used)
         cut = {word: found for word in new if b"<|" not in word and (found := SIGNS_AFTER_LETTER.search(word))}
         parts = {part for found in cut.values() for part in (found.string[:found.start()], found[0])}
         self.encode({part for part in parts.union(word for word in new if word not in cut) if part not in self})
         for word, found in cut.items():
             self[word] = self[word[:found.start()]] + self[found[0]]
-        return b"".join(map(self.__getitem__, words))
+        for words in split:
+            yield b"".join(map(self.__getitem__, words))
+
+
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """The words that this worker process has met, whichever tasks they came from."""
+    return WordTokens(path)
+
+
+def text_groups(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Cut a batch into documents of about ``TEXT_SIZE`` characters; only a single longer one exceeds it."""
+    place = batch["text"].str.len().fillna(0).cumsum() // TEXT_SIZE
+    for _, part in batch.groupby(place, sort=False):
+        yield part
 
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:
@@ -87,13 +115,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_length: int = 2048,
         raise ValueError("max_length must be a power of two")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, end = WordTokens(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        known, end = word_tokens(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.iloc[first:first + 1000]
+            for part in text_groups(batch):
                 pieces = []
-                for name, text in zip(part["doc_id"], part["text"], strict=True):
-                    ids, start = known.of(text) + end, 0
+                for name, ids in zip(part["doc_id"], known.of(part["text"].tolist()), strict=True):
+                    ids, start = ids + end, 0
                     for length in binary_lengths(len(ids) // 4, max_length):
                         pieces.append((name, start, length, len(ids) // 4, length.bit_length() - 1,
                                        ids[4 * start:4 * (start + length)]))

@@ -28,9 +28,11 @@ def test_word_by_word_tokens_equal_those_of_the_whole_text(tokenizer_path):
     whole, known, rng = Tokenizer.from_file(tokenizer_path), packing.WordTokens(tokenizer_path), random.Random(3)
     parts = ["a", "B", "é", "É", "Σ", "'s", "'", ",", "!!", "<|endoftext|>", "<|EndOfText|>", " ", "\n", "\t", "\xa0", "1",
              "́", "İ", "中", "_", "\x1c", "word"]
-    for _ in range(3000):
-        text = "".join(rng.choices(parts, k=rng.randint(0, 9)))
-        assert np.frombuffer(known.of(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, ascii(text)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(3000)]
+    together = packing.WordTokens(tokenizer_path).of(texts)
+    for text, ids in zip(texts, together, strict=True):
+        assert next(known.of([text])) == ids
+        assert np.frombuffer(next(known.of([text])), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
 def test_pieces_restore_every_document(spark, tokenizer_path):
@@ -57,7 +59,7 @@ def test_languages_of_unseen_texts(spark):
     learned = language.learn_languages(spark.createDataFrame(
         [(i, text(x), x, None) for i in range(40) for x in words] + [(99, None, "xx", None), (98, "a", None, None)], DOCS))
     asked = [(i, text(x), x, "clash") for i in range(10) for x in words] + [
-        (20, None, "und", "clash"), (21, "12 -- !", "und", "clash"), (None, text("xx") * 9000, "xx", "clash")]
+        (20, None, "und", "clash"), (21, "12 -- !", "und", "clash"), (22, "½ ² ①", "und", "clash"), (None, text("xx") * 9000, "xx", "clash")]
     found = language.identify_languages(spark.createDataFrame(asked, DOCS), learned).toPandas()
     assert (found["lang"] == found["lang_pred"]).all() and found["score"].between(0, 1).all()
     nothing = language.learn_languages(spark.createDataFrame([], DOCS))
@@ -83,6 +85,18 @@ def test_quality_learns_thresholds_and_interactions():
     assert (alone.score(values) > 0.9).all()
 
 
+def test_control_characters_have_features():
+    assert np.isfinite(quality.text_features("\x01 \x02")).all() and np.isfinite(quality.text_features("\x7f")).all()
+
+
+def test_transcripts_without_markers_begin_with_a_turn():
+    """Where every turn seen had a marker, lines without one look like later lines, but some line must be the first."""
+    counts = [("step", "", "Buser", 1000), ("step", "Buser", "Iuser", 1000), ("step", "Iuser", "Iuser", 1000),
+              ("marker", "Buser", "user", 1000), ("marker", "Iuser", "", 2000), ("shape", "Iuser", "001", 2000)]
+    model = chat.RoleModel.from_counts(pd.DataFrame(counts, columns=["kind", "state", "value", "n"]))
+    assert list(model.turns(["a\nb\nc"])) == [[{"role": "user", "content": "a\nb\nc"}]]
+
+
 def test_quality_scores_every_row(spark):
     good, bad = "The cat sat on the mat. It was warm.\n", "&&& $$$ BUY!!! "
     docs = spark.createDataFrame([(i, (good if i % 2 else bad) * (1 + i % 7), "en", "clash") for i in range(200)]
