@@ -212,9 +212,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     def score(chunk: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row = chunk.iloc[0]
         lengths, tokens = np.frombuffer(row["lengths"], np.int64), unpack(row["tokens"], np.int32)
-        known = np.zeros(len(row["keys"]))
+        known = np.zeros(len(row["endings"]))
         known[found["place"]] = found["count"]
-        groups = classes.of(np.asarray(row["keys"]), np.asarray(row["endings"]))
+        groups = CLASSES - ENDINGS + np.asarray(row["endings"])
+        place = np.asarray(row["frequent"])
+        groups[place[place > 0] - 1] = classes.own[place > 0]
         seen = np.log10(known + 1)
         within = np.where(groups < CLASSES - ENDINGS, 0.0, seen - shared_log[groups])
         following = groups[tokens]
@@ -226,7 +228,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             "base_score": np.add.reduceat(seen[tokens] - base, starts), "score": np.add.reduceat(chance, starts)})
 
     answers = words.join(counts, F.col("keys") == F.col("key")).select(F.col("chunk").alias("asked"), "place", "count")
-    texts = chunks.select("chunk", "doc_id", "lengths", "tokens", "keys", "endings")
+    # Only the places of frequent words travel with the texts, not the hashes of all words.
+    own = F.transform(F.array(*map(F.lit, classes.frequent.tolist())), lambda key: F.array_position("keys", key))
+    texts = chunks.select("chunk", "doc_id", "lengths", "tokens", "endings", own.alias("frequent"))
     return (texts.groupBy("chunk").cogroup(answers.groupBy("asked"))
             .applyInPandas(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
             .withColumn("train_tokens", F.lit(train_tokens).cast("long")))
