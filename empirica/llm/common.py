@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,8 +10,8 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from empirica.session import checkpoint_root, ship_package
-from empirica.sources.tables import read_source
+from empirica.session import ship_package
+from empirica.sources.tables import read_source, stage
 
 # Words are runs of anything but the six ASCII white-space characters.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -32,9 +31,7 @@ def store(df: DataFrame) -> DataFrame:
 
     The written files cut the lineage and survive the loss of executors.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return stage(df, "texts")
 
 
 def python_stage(df: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
