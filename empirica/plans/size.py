@@ -1,11 +1,10 @@
 """Size premium for one sort design and for a sweep of 48 designs.
 
-The sweep is a single plan.  Breakpoints for every (edge sample, breakpoint
-exchanges) pair come from one pass over the panel; percentiles at k/10
-also serve the 2- and 5-portfolio sorts.  Each stock-month is then expanded
-into one row per design whose sample contains it, and one partial
-aggregation produces every design's portfolio sums, so the shuffle carries
-designs x months x portfolios rows rather than copies of the panel.
+Breakpoints for every (edge sample, breakpoint exchanges) pair come from one
+pass over the panel; percentiles at k/10 also serve the 2- and 5-portfolio
+sorts.  All breakpoints of a month cut its stocks into a few dozen cells that no design
+splits.  Returns and weights are added up per cell once; every design then
+adds up cells, so no stock-month is copied.
 """
 
 from __future__ import annotations
@@ -66,9 +65,16 @@ def size_sort_premia(panel: DataFrame, designs: list[tuple]) -> DataFrame:
         *[F.when(use, F.lit(name)) for name, use in sets.items()]))).alias("_set"))
     found = breakpoints(member, ["month", "_set"], "mktcap_lag", probs)
     # One row per month, bounded by the calendar: broadcast back.
-    edges = found.groupBy("month").agg(*[F.max(F.when(F.col("_set") == name, F.col("edges"))).alias(name)
-                                         for name in sets])
-    joined = rows.join(F.broadcast(edges), "month")
+    edges = stage(found.groupBy("month").agg(*[F.max(F.when(F.col("_set") == name, F.col("edges"))).alias(name)
+                                               for name in sets]), "size_edges")
+    every = edges.select("month", F.flatten(F.array_compact(F.array(*sets))).alias("_every"))
+    # Stocks that passed the same breakpoints fall into the same portfolio in every design.
+    passed = F.expr("size(filter(_every, edge_ -> edge_ <= mktcap_lag))")
+    finest = rows.join(F.broadcast(every), "month").groupBy(
+        "month", F.when(F.col("_industry") == "Finance", F.col("_industry")).alias("_industry"), passed.alias("_cell")).agg(
+        F.sum(F.col("mktcap_lag") * F.col("ret_excess")).alias("_weighted"), F.sum("mktcap_lag").alias("_weight"),
+        F.sum("ret_excess").alias("_return"), F.count("*").alias("_n"), F.min("mktcap_lag").alias("mktcap_lag"))
+    joined = finest.join(F.broadcast(edges), "month")
 
     # Each distinct (edge sample, exchanges, n) assignment is computed once,
     # in stages (chosen edges, interior edges, bucket) so that every
@@ -91,14 +97,14 @@ def size_sort_premia(panel: DataFrame, designs: list[tuple]) -> DataFrame:
             f"CASE WHEN {_SAMPLE_SQL[sample]} AND {port} IS NOT NULL THEN named_struct("
             f"'n_portfolios', {int(n)}, 'exchanges', '{label}', 'sample', '{sample}', "
             f"'portfolio', {port}) END")
-    expanded = placed.select("month", "ret_excess", "mktcap_lag",
+    expanded = placed.select("month", "_weighted", "_weight", "_return", "_n",
                              F.expr(f"explode(array_compact(array({', '.join(slots)})))")
                              .alias("d"))
     keys = ["n_portfolios", "exchanges", "sample"]
     cells = expanded.groupBy(*[F.col(f"d.{k}").alias(k) for k in keys], "month",
                              F.col("d.portfolio").alias("portfolio")).agg(
-        F.try_divide(F.sum(F.col("mktcap_lag") * F.col("ret_excess")), F.sum("mktcap_lag"))
-        .alias("vw"), F.avg("ret_excess").alias("ew"))
+        F.try_divide(F.sum("_weighted"), F.sum("_weight")).alias("vw"),
+        F.try_divide(F.sum("_return"), F.sum("_n")).alias("ew"))
     monthly = cells.groupBy(*keys, "month").agg(
         (F.min_by("vw", "portfolio") - F.max_by("vw", "portfolio")).alias("p_vw"),
         (F.min_by("ew", "portfolio") - F.max_by("ew", "portfolio")).alias("p_ew"))
