@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from empirica.operators.quantiles import counted_quantiles, exact_quantiles, value_counts
+from empirica.operators.quantiles import exact_quantiles
 
 SUMMARY_PROBS = (0.05, 0.5, 0.95)
 
@@ -34,8 +34,8 @@ def describe(df: DataFrame, measures: list[str], by: list[str] | None = None,
              with_count: bool = True) -> DataFrame:
     """One row per measure (and group): n, mean, sd, min, p05, p50, p95, max.
 
-    The measures are unpivoted into one value column and equal values are
-    counted, so ``df`` is computed once and no task holds a whole measure.
+    The measures are unpivoted into one value column, and no task holds a
+    whole measure.
     """
     by = list(by or [])
     wide = df.select(*by, *[F.col(m).cast("double").alias(m) for m in measures])
@@ -46,16 +46,11 @@ def describe(df: DataFrame, measures: list[str], by: list[str] | None = None,
 
 def distribution(df: DataFrame, by: list[str], probs, value: str = "value") -> DataFrame:
     """n, mean, sd, min, max and the quantiles ``_q`` of a double column per group; nulls don't count."""
-    counts = value_counts(df, by, value)
     group, v = F.struct(F.lit(0), *by).alias("_group"), F.col(value)
-    known = F.when(v.isNotNull(), F.col("_n")).otherwise(0)
-    first = counts.groupBy(group).agg(
-        F.sum(known).alias("n"), F.try_divide(F.sum(v * F.col("_n")), F.sum(known)).alias("mean"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
-    spread = counts.select(group, v, "_n").join(first, "_group").groupBy("_group", "n", "mean", "min", "max").agg(
-        F.sqrt(F.try_divide(F.sum(F.col("_n") * F.pow(v - F.col("mean"), 2)), F.first("n") - 1)).alias("sd"))
-    found = counted_quantiles(counts, by, value, probs, "_q").select(group, "_q")
-    return spread.join(found, "_group", "left").select(
+    moments = df.groupBy(group).agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"),
+                                    F.min(v).alias("min"), F.max(v).alias("max"))
+    found = exact_quantiles(df, by, value, probs, "_q").select(group, "_q")
+    return moments.join(found, "_group", "left").select(
         *[F.col("_group")[name].alias(name) for name in by], "n", "mean", "sd", "min", "_q", "max")
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from empirica.operators.quantiles import exact_quantiles
+from empirica.operators.quantiles import bracketed, counted_quantiles, exact_quantiles, value_counts
 from empirica.operators.stats import describe
 from empirica.plans import beta_portfolios, bonds
 from empirica.session import checkpoint_root
@@ -128,3 +129,21 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="share"):
         checkpoint_root(Session)
+
+
+def test_brackets_keep_quantiles_exact_and_few_values(spark):
+    rng = np.random.default_rng(4)
+    groups = {"normal": rng.normal(size=9000), "ties": rng.integers(0, 5, 6000).astype(float),
+              "heavy": np.r_[np.zeros(4000), rng.standard_cauchy(3000)], None: rng.normal(size=5000), "small": rng.normal(size=50)}
+    rows = [(name, float(x)) for name, values in groups.items() for x in values] + [("normal", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "name string, value double").repartition(7)
+    probs = [0.0, 0.01, 0.3, 0.5, 0.999, 1.0]
+    # Brackets of a hundredth, so that these small groups have some.
+    near = bracketed(df, ["name"], "value", probs, parts=100)
+    found = {r["name"]: r["q"] for r in counted_quantiles(value_counts(near, ["name"], "value"), ["name"], "value", probs, "q").collect()}
+    assert set(found) == set(groups)
+    for name, values in groups.items():
+        assert found[name] == pytest.approx(np.quantile(values, probs), rel=1e-12, abs=1e-15), name
+    assert near.count() == len(rows)
+    assert near.where("name = 'normal'").distinct().count() < 0.2 * 9000
+    assert near.where("name = 'small'").distinct().count() == 50
