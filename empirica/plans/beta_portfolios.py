@@ -46,13 +46,16 @@ def median_long_short(panel: DataFrame) -> DataFrame:
         "month", "low", "high", (F.col("high") - F.col("low")).alias("long_short"))
 
 
+def place_in_deciles(panel: DataFrame, n: int = 10, by: str = "beta") -> DataFrame:
+    """The panel with each stock's monthly ``portfolio`` on ``by``; an edge value goes up."""
+    edges = breakpoints(panel, ["month"], by, [k / n for k in range(1, n)])
+    return assign_buckets(panel, edges, ["month"], by, "portfolio",
+                          drop_repeats=False, outer_infinite=False, closed="left")
+
+
 def decile_portfolios(panel: DataFrame, n: int = 10, by: str = "beta") -> DataFrame:
-    """Value-weighted portfolios on ``by``, lagged beta unless told otherwise; an edge value goes up."""
-    probs = [k / n for k in range(1, n)]
-    edges = breakpoints(panel, ["month"], by, probs)
-    placed = assign_buckets(panel, edges, ["month"], by, "portfolio",
-                            drop_repeats=False, outer_infinite=False, closed="left")
-    return placed.groupBy("month", "portfolio").agg(
+    """Value-weighted portfolios on ``by``, lagged beta unless told otherwise."""
+    return place_in_deciles(panel, n, by).groupBy("month", "portfolio").agg(
         weighted_mean("ret_excess", "mktcap_lag").alias("ret"),
         F.count("*").alias("n_stocks"))
 
@@ -65,7 +68,8 @@ def capm_performance(portfolios: DataFrame, factors: DataFrame) -> DataFrame:
         F.avg("ret").alias("ret_mean"))
 
 
-def _panel(spark: SparkSession, src: str) -> DataFrame:
+def beta_panel(spark: SparkSession, src: str) -> DataFrame:
+    """Stored stock-months with last month's beta, ready to be sorted."""
     sm = inputs.stock_months(spark, src)
     betas = estimate_monthly_betas(sm, inputs.monthly_factors(spark, src))
     # The sorts read the panel twice: for the breakpoints and to place the stocks.
@@ -74,17 +78,17 @@ def _panel(spark: SparkSession, src: str) -> DataFrame:
 
 def beta_median_long_short(spark: SparkSession, src: str) -> DataFrame:
     """Monthly returns of stocks above and below the median lagged beta."""
-    return median_long_short(_panel(spark, src))
+    return median_long_short(beta_panel(spark, src))
 
 
 def beta_decile_portfolios(spark: SparkSession, src: str) -> DataFrame:
     """Monthly value-weighted returns of ten lagged-beta portfolios."""
-    return decile_portfolios(_panel(spark, src))
+    return decile_portfolios(beta_panel(spark, src))
 
 
 def beta_long_short_test(spark: SparkSession, src: str) -> DataFrame:
     """Mean high-minus-low beta return with a 6-lag Newey-West t-statistic."""
-    series = median_long_short(_panel(spark, src))
+    series = median_long_short(beta_panel(spark, src))
     return newey_west_mean(series, "long_short", "month", NW_LAGS).select(
         "mean", "std_error", "t_stat", F.col("n").alias("n_months"))
 
@@ -92,7 +96,7 @@ def beta_long_short_test(spark: SparkSession, src: str) -> DataFrame:
 def beta_extreme_decile_test(spark: SparkSession, src: str) -> DataFrame:
     """Mean return of the highest minus the lowest beta decile with a 1-lag Newey-West t-statistic."""
     end = {name: F.max(F.when(F.col("portfolio") == k, F.col("ret"))) for name, k in (("low", 1), ("high", 10))}
-    series = decile_portfolios(_panel(spark, src)).groupBy("month").agg(
+    series = decile_portfolios(beta_panel(spark, src)).groupBy("month").agg(
         (end["high"] - end["low"]).alias("spread")).where("spread is not null")
     return newey_west_mean(series, "spread", "month", 1).select(
         "mean", "std_error", "t_stat", F.col("n").alias("n_months"))
@@ -110,15 +114,20 @@ def momentum_panel(stock_months: DataFrame) -> DataFrame:
         "momentum is not null and ret_excess is not null and mktcap_lag > 0")
 
 
+def stored_momentum_panel(spark: SparkSession, src: str) -> DataFrame:
+    """Stored stock-months with their past return, ready to be sorted."""
+    panel = momentum_panel(inputs.stock_months(spark, src))
+    return stage(panel.select("permno", "month", "ret_excess", "mktcap_lag", "momentum"), "momentum_panel")
+
+
 def momentum_decile_returns(spark: SparkSession, src: str) -> DataFrame:
     """Monthly value-weighted returns of ten portfolios sorted on past returns."""
-    panel = momentum_panel(inputs.stock_months(spark, src)).select("month", "ret_excess", "mktcap_lag", "momentum")
-    return decile_portfolios(stage(panel, "momentum_panel"), by="momentum")
+    return decile_portfolios(stored_momentum_panel(spark, src), by="momentum")
 
 
 def portfolio_capm_performance(spark: SparkSession, src: str) -> DataFrame:
     """CAPM alpha, beta and mean excess return of each beta portfolio."""
-    return capm_performance(decile_portfolios(_panel(spark, src)),
+    return capm_performance(decile_portfolios(beta_panel(spark, src)),
                             inputs.monthly_factors(spark, src))
 
 
@@ -129,7 +138,7 @@ def security_market_line(spark: SparkSession, src: str) -> DataFrame:
     rows and the months present, so no scalar has to be joined back.
     """
     ff = inputs.monthly_factors(spark, src)
-    ports = decile_portfolios(_panel(spark, src))
+    ports = decile_portfolios(beta_panel(spark, src))
     perf = capm_performance(ports, ff).select(
         "beta", "ret_mean", F.lit(None).cast("double").alias("mkt"))
     months = ports.select("month").distinct().join(F.broadcast(ff), "month").select(
@@ -144,7 +153,7 @@ def security_market_line(spark: SparkSession, src: str) -> DataFrame:
 
 def long_short_annual_returns(spark: SparkSession, src: str) -> DataFrame:
     """Yearly compounded returns of the lowest and highest beta portfolios."""
-    ports = decile_portfolios(_panel(spark, src))
+    ports = decile_portfolios(beta_panel(spark, src))
     monthly = ports.groupBy("month").agg(F.min_by("ret", "portfolio").alias("low"),
                                          F.max_by("ret", "portfolio").alias("high"))
     monthly = monthly.withColumn("long_short", F.col("high") - F.col("low"))

@@ -10,7 +10,10 @@ adds up cells, so no stock-month is copied.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +45,10 @@ def _sample_member(sample: str) -> Column:
     return F.expr(_SAMPLE_SQL[sample])
 
 
-def size_sort_premia(panel: DataFrame, designs: list[tuple]) -> DataFrame:
-    """Premium per design: time mean of lowest minus highest size portfolio.
+def monthly_size_premia(panel: DataFrame, designs: list[tuple]) -> DataFrame:
+    """Lowest minus highest size portfolio per design and month, value-weighted (``p_vw``) and equally (``p_ew``).
 
-    ``designs`` holds (n_portfolios, exchanges_label, exchanges, sample)
-    tuples; both weightings are returned for each.  Output columns:
-    n_portfolios, exchanges, sample, value_weighted, size_premium, n_months.
+    ``designs`` holds (n_portfolios, exchanges_label, exchanges, sample) tuples.
     """
     rows = sortable_months(panel).select(
         "month", "ret_excess", "mktcap_lag",
@@ -105,11 +106,20 @@ def size_sort_premia(panel: DataFrame, designs: list[tuple]) -> DataFrame:
                              F.col("d.portfolio").alias("portfolio")).agg(
         F.try_divide(F.sum("_weighted"), F.sum("_weight")).alias("vw"),
         F.try_divide(F.sum("_return"), F.sum("_n")).alias("ew"))
-    monthly = cells.groupBy(*keys, "month").agg(
+    return cells.groupBy(*keys, "month").agg(
         (F.min_by("vw", "portfolio") - F.max_by("vw", "portfolio")).alias("p_vw"),
         (F.min_by("ew", "portfolio") - F.max_by("ew", "portfolio")).alias("p_ew"))
-    premia = monthly.groupBy(*keys).agg(F.avg("p_vw").alias("vw"), F.avg("p_ew").alias("ew"),
-                                        F.count("*").alias("n_months"))
+
+
+def size_sort_premia(panel: DataFrame, designs: list[tuple]) -> DataFrame:
+    """Premium per design of :func:`monthly_size_premia`: the mean over its months.
+
+    Both weightings are returned for each.  Output columns:
+    n_portfolios, exchanges, sample, value_weighted, size_premium, n_months.
+    """
+    keys = ["n_portfolios", "exchanges", "sample"]
+    premia = monthly_size_premia(panel, designs).groupBy(*keys).agg(
+        F.avg("p_vw").alias("vw"), F.avg("p_ew").alias("ew"), F.count("*").alias("n_months"))
     return premia.select(*keys, F.explode(F.array(
         F.struct(F.lit(True).alias("value_weighted"), F.col("vw").alias("size_premium")),
         F.struct(F.lit(False).alias("value_weighted"), F.col("ew").alias("size_premium")))
@@ -149,3 +159,72 @@ def premium_histogram(spark: SparkSession, src: str, bins: int = 20) -> DataFram
     """Counts of the sweep's premia in equal-width bins."""
     premia = stage(size_specification_sweep(spark, src), "size_premia")
     return histogram(premia, "size_premium", bins)
+
+
+RESAMPLES, RESAMPLES_PER_TASK = 40_000, 1_000
+
+
+def luck_test(spark: SparkSession, premia: np.ndarray, late: np.ndarray, seed: int = 1) -> list[tuple]:
+    """(mean, t-statistic, adjusted p-value, months) of each series, given that all of them were tried.
+
+    ``premia`` has a row per month and a column per series, NaN where a series has no value; ``late`` tells
+    the two periods apart, whose months are drawn separately.  Every resample of months serves all series and
+    notes how far the most extreme one strays from its mean; a p-value is the share of
+    resamples that stray at least as far as the series' own t-statistic.  Of ``RESAMPLES`` draws, it is off by
+    0.0025 (one standard error) at most.  Series without two different values take no part.
+    """
+    known = ~np.isnan(premia)
+    n = known.sum(axis=0)
+    values = np.where(known, premia, 0.0)
+    means = np.divide(values.sum(axis=0), n, out=np.full(len(n), np.nan), where=n > 0)
+    errors = np.full(len(n), np.nan)
+    for i, own in enumerate(premia.T):
+        own = own[known[:, i]]
+        if len(own) > 1 and own.min() < own.max():
+            errors[i] = own.std(ddof=1) / np.sqrt(len(own))
+    part = ~np.isnan(errors)
+    stats = means / errors
+    if not part.any():
+        return [(None if np.isnan(m) else float(m), None, None, int(k)) for m, k in zip(means, n, strict=True)]
+    periods = [np.flatnonzero(late == side) for side in (False, True)]
+    centred, sizes, limits = np.where(known, premia - means, 0.0)[:, part], known[:, part].astype(float), np.abs(stats[part])
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in batch["id"]:
+                rng = np.random.default_rng([seed, block])
+                times = np.zeros((RESAMPLES_PER_TASK, len(premia)))
+                for months in periods:
+                    if len(months):
+                        times[:, months] = rng.multinomial(len(months), np.full(len(months), 1 / len(months)), RESAMPLES_PER_TASK)
+                # A series none of whose months were drawn does not stray.
+                strayed = np.abs(times @ centred) / np.maximum(times @ sizes, 1) / errors[part]
+                largest = np.sort(strayed.max(axis=1))
+                yield pd.DataFrame({"series": np.flatnonzero(part), "hits": len(largest) - np.searchsorted(largest, limits)})
+
+    blocks = RESAMPLES // RESAMPLES_PER_TASK
+    hits = spark.range(0, blocks, 1, min(blocks, spark.sparkContext.defaultParallelism)).mapInPandas(draw, "series int, hits long")
+    shares = {row[0]: row[1] / RESAMPLES for row in hits.groupBy("series").agg(F.sum("hits")).collect()}
+    return [(None if np.isnan(m) else float(m), float(t) if i in shares else None, shares.get(i), int(k))
+            for i, (m, t, k) in enumerate(zip(means, stats, n, strict=True))]
+
+
+def size_premium_luck_test(spark: SparkSession, src: str) -> DataFrame:
+    """How likely each design's size premium is mere luck, given that all 48 designs were tried."""
+    designs = sweep_designs()
+    # 24 rows per month at most, so what reaches the driver is bounded by the calendar.
+    rows = monthly_size_premia(inputs.stock_months(spark, src), designs).collect()
+    months = sorted({row["month"] for row in rows})
+    place = {month: i for i, month in enumerate(months)}
+    grid = [(n, label, weighted, sample) for n, label, _, sample in designs for weighted in (True, False)]
+    column = {design: i for i, design in enumerate(grid)}
+    premia = np.full((len(months), len(grid)), np.nan)
+    for row in rows:
+        for weighted, name in ((True, "p_vw"), (False, "p_ew")):
+            if row[name] is not None:
+                premia[place[row["month"]], column[row["n_portfolios"], row["exchanges"], weighted, row["sample"]]] = row[name]
+    late = np.array([str(month) >= SAMPLE_SPLIT for month in months], dtype=bool)
+    return spark.createDataFrame(
+        [(*design, *found) for design, found in zip(grid, luck_test(spark, premia, late), strict=True)],
+        "n_portfolios int, exchanges string, value_weighted boolean, sample string, "
+        "size_premium double, t_stat double, adjusted_p double, n_months long")
