@@ -2,7 +2,7 @@
 
 Black-Scholes values are column expressions.  The split is a hash of the
 quote id and a seed, so it never depends on partitioning.  Learners train
-on the training split: a Spark ML random forest, two neural networks
+on the training split: a random forest, two neural networks
 trained data-parallel, and a lasso on degree-5 polynomial terms whose
 252 x 252 Gram matrix is reduced in Spark.
 """
@@ -14,13 +14,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from empirica.functions.normal import normal_cdf, normal_values
+from empirica.operators.forest import forest_predictions
 from empirica.operators.moments import standardized_moments
 from empirica.operators.neural import (Network, predict_frame, train_adam_averaged,
                                        train_lbfgs)
@@ -120,13 +118,8 @@ def _split(spark, src, seed=SPLIT_SEED):
 def random_forest_predictions(train: DataFrame, test: DataFrame, seed: int = 0) -> DataFrame:
     n_train = train.count()
     min_leaf = max(1, min(FOREST_MIN_LEAF, math.ceil(FOREST_MIN_LEAF_SHARE * n_train)))
-    assembler = VectorAssembler(inputCols=INPUTS, outputCol="features")
-    forest = RandomForestRegressor(featuresCol="features", labelCol="observed_price",
-                                   numTrees=FOREST_TREES, minInstancesPerNode=min_leaf,
-                                   featureSubsetStrategy="all", maxDepth=30, maxBins=64,
-                                   subsamplingRate=1.0, bootstrap=True, seed=seed)
-    model = Pipeline(stages=[assembler, forest]).fit(train)
-    return model.transform(test).select("quote_id", "prediction")
+    return forest_predictions(train, test.select("quote_id", *INPUTS), INPUTS, "observed_price", FOREST_TREES, min_leaf,
+                              seed=seed).select("quote_id", "prediction")
 
 
 def option_random_forest(spark: SparkSession, src: str) -> DataFrame:
@@ -148,14 +141,12 @@ def _standardized(train: DataFrame, test: DataFrame):
 
 def network_predictions(train: DataFrame, test: DataFrame, kind: str, seed: int = 0):
     ztrain, ztest = _standardized(train, test)
-    ztrain = stage(ztrain, "network_inputs")
-    n = ztrain.count()
     if kind == "shallow":
         net = Network([len(INPUTS), 10, 1], "relu")
-        theta = train_adam_averaged(net, ztrain, INPUTS, seed=seed)
+        theta = train_adam_averaged(net, stage(ztrain, "network_inputs"), INPUTS, seed=seed)
     else:
         net = Network([len(INPUTS), 10, 10, 10, 1], "logistic")
-        theta = train_lbfgs(net, ztrain, INPUTS, n, seed=seed)
+        theta = train_lbfgs(net, ztrain, INPUTS, train.count(), seed=seed)
     return predict_frame(net, theta, ztest, INPUTS, "quote_id")
 
 
