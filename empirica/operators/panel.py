@@ -21,6 +21,16 @@ def dedupe(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
+def task_count(rows: DataFrame, rows_per_task: int = 500_000) -> int:
+    """Number of tasks that keeps their memory the same however large the table is."""
+    return -(-rows.count() // rows_per_task) or 1
+
+
+def gathered(df: DataFrame, by: list[str], tasks: int | None = None) -> DataFrame:
+    """Rows with equal ``by`` brought together, in ``tasks`` partitions or, by default, in as many as the session sets."""
+    return df.repartition(tasks, *by) if tasks else df.repartition(*by)
+
+
 def fill_span(df: DataFrame, entity: str, position: str,
               observed_col: str = "observed") -> DataFrame:
     """Add a row for every integer position between an entity's observations.

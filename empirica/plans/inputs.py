@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from empirica.functions.dates import month_index
+from empirica.operators.panel import task_count
 from empirica.sources import files
 from empirica.sources.stocks import (distinct_stock_days, distinct_stock_months,
                                      latest_annual_accounts)
@@ -21,6 +22,11 @@ def stock_days(spark: SparkSession, src: str) -> DataFrame:
     return distinct_stock_days(read_source(spark, src, "stock_days"))
 
 
+def stock_day_tasks(spark: SparkSession, src: str) -> int:
+    """Number of tasks for the daily stock panel; parquet files know their row counts."""
+    return max(task_count(read_source(spark, src, "stock_days")), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def monthly_factors(spark: SparkSession, src: str) -> DataFrame:
     return files.monthly_factor_table(read_source(spark, src, "factor_file_monthly"))
 
