@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from empirica.functions.dates import month_from_index, month_index
-from empirica.operators.panel import fill_span
+from empirica.operators.panel import fill_span, gathered
 from empirica.operators.rolling import rolling_slope
 from empirica.operators.sorts import breakpoints
 from empirica.operators.stats import box_stats, distribution, quantile_expr
@@ -67,10 +67,10 @@ def trading_calendar(daily_factors: DataFrame) -> DataFrame:
 
 def estimate_daily_betas(stock_days: DataFrame, daily_factors: DataFrame,
                          window: int = DAILY_WINDOW, min_obs: int = DAILY_MIN_OBS,
-                         min_stock_obs: int = MIN_STOCK_OBS) -> DataFrame:
+                         min_stock_obs: int = MIN_STOCK_OBS, tasks: int | None = None) -> DataFrame:
     """(permno, month, beta_daily): the beta on each month's last observed day."""
     cal = trading_calendar(daily_factors)
-    obs = stock_days.select("permno", "date", "ret_excess").join(F.broadcast(cal), "date") \
+    obs = gathered(stock_days.select("permno", "date", "ret_excess"), ["permno"], tasks).join(F.broadcast(cal), "date") \
         .where(F.col("ret_excess").isNotNull() & F.col("mkt_excess").isNotNull())
     obs = _with_enough_history(obs, min_stock_obs)
     rolled = rolling_slope(obs, "permno", "pos", "ret_excess", "mkt_excess",
@@ -83,10 +83,14 @@ def estimate_daily_betas(stock_days: DataFrame, daily_factors: DataFrame,
 
 def estimate_every_day(stock_days: DataFrame, daily_factors: DataFrame,
                        window: int = DAILY_WINDOW, min_obs: int = DAILY_MIN_OBS,
-                       min_stock_obs: int = MIN_STOCK_OBS) -> DataFrame:
-    """(permno, date, beta_daily) on every trading day of a stock's span with a beta, observed or not."""
+                       min_stock_obs: int = MIN_STOCK_OBS, tasks: int | None = None) -> DataFrame:
+    """(permno, date, beta_daily) on every trading day of a stock's span with a beta, observed or not.
+
+    Every step sorts the panel in the ``tasks`` partitions that the stocks are dealt to.
+    """
     calendar = trading_calendar(daily_factors)
-    obs = _with_enough_history(_observations(stock_days, calendar.select("date", "mkt_excess"), "date"), min_stock_obs)
+    stocks = gathered(stock_days.select("permno", "date", "ret_excess"), ["permno"], tasks)
+    obs = _with_enough_history(_observations(stocks, calendar.select("date", "mkt_excess"), "date"), min_stock_obs)
     placed = obs.join(F.broadcast(calendar.select("date", "pos")), "date").drop("date")
     rolled = rolling_slope(fill_span(placed, "permno", "pos"), "permno", "pos", "ret_excess", "mkt_excess",
                            window, min_obs, "beta_daily").where("beta_daily is not null")
@@ -111,7 +115,8 @@ def _monthly(spark, src):
 
 
 def _daily(spark, src):
-    return estimate_daily_betas(inputs.stock_days(spark, src), inputs.daily_factors(spark, src))
+    return estimate_daily_betas(inputs.stock_days(spark, src), inputs.daily_factors(spark, src),
+                                tasks=inputs.stock_day_tasks(spark, src))
 
 
 def monthly_betas(spark: SparkSession, src: str) -> DataFrame:
@@ -126,7 +131,8 @@ def daily_betas(spark: SparkSession, src: str) -> DataFrame:
 
 def daily_beta_rolling_panel(spark: SparkSession, src: str) -> DataFrame:
     """Rolling 60-trading-day beta of each stock on every trading day, for event windows inside a month."""
-    return estimate_every_day(inputs.stock_days(spark, src), inputs.daily_factors(spark, src))
+    return estimate_every_day(inputs.stock_days(spark, src), inputs.daily_factors(spark, src),
+                              tasks=inputs.stock_day_tasks(spark, src))
 
 
 def beta_table(spark: SparkSession, src: str) -> DataFrame:

@@ -48,7 +48,7 @@ def stock_event_study(spark: SparkSession, src: str, event: str = CLIMATE_AGREEM
     # Known dates let the scans of returns and industries skip all other days and months.
     first, last, zero = window.agg(F.min("date"), F.max("date"), F.max(F.when(F.col("relative_day") == 0, F.col("date")))).first()
     before = F.col("date") == F.lit(first).cast("date")
-    betas = estimate_every_day(days, factors).where(before)
+    betas = estimate_every_day(days, factors, tasks=inputs.stock_day_tasks(spark, src)).where(before)
     industries = inputs.stock_months(spark, src).where(
         F.col("month") == F.add_months(F.trunc(F.lit(zero).cast("date"), "month"), -1)).select(
         "permno", F.trim("industry").alias("industry")).where("industry is not null")

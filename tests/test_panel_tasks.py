@@ -7,10 +7,10 @@ import datetime as dt
 import pytest
 
 from empirica.operators.panel import task_count
-from empirica.plans import volatility
+from empirica.plans import betas, volatility
 
 
-@pytest.mark.parametrize("estimate, keys", [(volatility.monthly_volatility, "permno, month")])
+@pytest.mark.parametrize("estimate, keys", [(volatility.monthly_volatility, "permno, month"), (betas.estimate_every_day, "permno")])
 def test_more_tasks_give_the_same_rows(spark, estimate, keys):
     day = lambda i: dt.date(2020, 1, 1) + dt.timedelta(i)
     stocks = spark.createDataFrame([(p, day(i), float((i * p) % 11)) for p in (1, 2, 3) for i in range(90)],
