@@ -9,11 +9,14 @@ trained data-parallel, and a lasso on degree-5 polynomial terms whose
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,7 +146,7 @@ def network_predictions(train: DataFrame, test: DataFrame, kind: str, seed: int
     ztrain, ztest = _standardized(train, test)
     if kind == "shallow":
         net = Network([len(INPUTS), 10, 1], "relu")
-        theta = train_adam_averaged(net, stage(ztrain, "network_inputs"), INPUTS, seed=seed)
+        theta = train_adam_averaged(net, ztrain, INPUTS, seed=seed)
     else:
         net = Network([len(INPUTS), 10, 10, 10, 1], "logistic")
         theta = train_lbfgs(net, ztrain, INPUTS, train.count(), seed=seed)
@@ -169,14 +172,13 @@ def monomials(n_inputs: int, degree: int) -> list[tuple[int, ...]]:
 def polynomial_lasso_predictions(train: DataFrame, test: DataFrame,
                                  degree: int = POLY_DEGREE, alpha: float = POLY_ALPHA):
     terms = monomials(len(INPUTS), degree)
-    p = len(terms)
+    p, place = len(terms), {t: j for j, t in enumerate(terms)}
 
     def raw(pdf):
         X = pdf[INPUTS].to_numpy(dtype=float)
         M = np.ones((len(pdf), p + 1))
-        for j, t in enumerate(terms):
-            for i in t:
-                M[:, j] *= X[:, i]
+        for j, t in enumerate(terms[1:], 1):
+            np.multiply(M[:, place[t[:-1]]], X[:, t[-1]], out=M[:, j])
         M[:, p] = pdf["observed_price"].to_numpy(dtype=float) if "observed_price" in pdf else 0.0
         return M
 
@@ -197,18 +199,23 @@ def option_polynomial_lasso(spark: SparkSession, src: str) -> DataFrame:
 
 
 def option_prediction_errors(spark: SparkSession, src: str) -> DataFrame:
-    """Moneyness and absolute pricing error of each model on each test quote."""
+    """Moneyness and absolute pricing error of each model on each test quote.
+
+    The models are trained side by side, so that the short jobs of one fill the cores that others leave idle.
+    """
     train, test = _split(spark, src)
     models = {
-        "random_forest": random_forest_predictions(train, test),
-        "shallow_network": network_predictions(train, test, "shallow"),
-        "deep_network": network_predictions(train, test, "deep"),
-        "polynomial_lasso": polynomial_lasso_predictions(train, test),
+        "random_forest": lambda: random_forest_predictions(train, test),
+        "shallow_network": lambda: network_predictions(train, test, "shallow"),
+        "deep_network": lambda: network_predictions(train, test, "deep"),
+        "polynomial_lasso": lambda: polynomial_lasso_predictions(train, test),
     }
-    preds = None
-    for name, df in models.items():
-        part = df.withColumn("model", F.lit(name))
-        preds = part if preds is None else preds.unionByName(part)
+
+    def predicted(name: str) -> DataFrame:
+        return stage(models[name]().withColumn("model", F.lit(name)), "option_predictions")
+
+    with ThreadPoolExecutor(len(models)) as pool:
+        preds = functools.reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(spark)(predicted), models))
     base = with_call_value(test, "bs").select("quote_id", (F.col("s") - F.col("k")).alias("moneyness"), "bs")
     return preds.join(base, "quote_id").select(
         "quote_id", "model", "moneyness", F.abs(F.col("prediction") - F.col("bs")).alias("abs_error"))
